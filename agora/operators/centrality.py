@@ -28,29 +28,31 @@ def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-9,
+    tol: float = 1e-12,
     max_iter: int = 200,
-    check_every: int = 5,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all vertices.
 
     ``vertices`` has ``id``; ``edges`` has ``src`` and ``dst`` (parallel edges
-    each count). Scores sum to 1. Iterates until the L1 change between two
-    iterations is below ``tol`` (checked every ``check_every`` iterations)
-    or ``max_iter`` is reached.
+    each count). Scores sum to 1.
 
-    Each iteration joins the ranks to the weighted edges once, then merges
-    the flowing mass with the previous ranks by a union and one aggregate
-    per vertex (an outer join of the ranks with a table derived from them
-    would square Spark's size estimate at every iteration). The dangling
-    mass is one scalar.
+    The teleport term and the dangling mass are both spread uniformly, so
+    the PageRank vector is proportional to the solution of
+    ``y = 1 + damping * M y`` (``M`` the column-stochastic transition matrix
+    of the vertices that have out-edges), normalised to sum 1. That series
+    needs no global scalar per iteration, and on an acyclic graph (such as a
+    marketplace graph, where every edge ends at a product) it is exact after
+    longest-path-plus-one iterations. Iteration stops when the relative L1
+    change of ``y`` is at most ``tol``.
+
+    Each iteration joins ``y`` to the weighted edges once and merges the
+    flowing mass with the previous values by a union and one aggregate per
+    vertex (an outer join of ``y`` with a table derived from it would square
+    Spark's size estimate at every iteration).
     """
     spark = vertices.sparkSession
     work_root(spark)
     ids = vertices.select("id").where(F.col("id").isNotNull()).distinct()
-    n = ids.count()
-    if n == 0:
-        return spark.createDataFrame([], "id string, pagerank double")
     weights = (
         edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
         .groupBy("src", "dst")
@@ -62,36 +64,27 @@ def pagerank(
         .select("src", "dst", (F.col("w") / F.col("out_w")).alias("share"))
         .checkpoint(eager=True)
     )
-    has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    ranks = (
-        ids.join(has_out, on="id", how="left")
-        .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("pr"))
-        .checkpoint(eager=True)
-    )
-    for iteration in range(1, max_iter + 1):
-        dangling = ranks.where(~F.col("has_out")).select(F.coalesce(F.sum("pr"), F.lit(0.0))).scalar()
-        base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * dangling
-        flowing = links.join(ranks.select(F.col("id").alias("src"), "pr"), on="src").select(
+    y = ids.select("id", F.lit(1.0).alias("y")).checkpoint(eager=True)
+    for _ in range(max_iter):
+        flowing = links.join(y.select(F.col("id").alias("src"), "y"), on="src").select(
             F.col("dst").alias("id"),
-            F.lit(None).cast("boolean").alias("has_out"),
             F.lit(None).cast("double").alias("old"),
-            (F.col("pr") * F.col("share")).alias("mass"),
+            (F.col("y") * F.col("share")).alias("mass"),
         )
-        staying = ranks.select("id", "has_out", F.col("pr").alias("old"), F.lit(0.0).alias("mass"))
-        updated = (
+        staying = y.select("id", F.col("y").alias("old"), F.lit(0.0).alias("mass"))
+        updated = _materialise(
             staying.unionByName(flowing)
             .groupBy("id")
-            .agg(F.max("has_out").alias("has_out"), F.max("old").alias("old"), F.sum("mass").alias("inflow"))
+            .agg(F.max("old").alias("old"), F.sum("mass").alias("inflow"))
             .where(F.col("old").isNotNull())
-            .select("id", "has_out", "old", (base + F.lit(damping) * F.col("inflow")).alias("pr"))
+            .select("id", "old", (F.lit(1.0) + F.lit(damping) * F.col("inflow")).alias("y"))
         )
-        updated = _materialise(updated)
-        ranks = updated.drop("old")
-        if iteration % check_every == 0:
-            delta = updated.agg(F.sum(F.abs(F.col("pr") - F.col("old")))).first()[0]
-            if delta is not None and delta < tol:
-                break
-    return ranks.select("id", F.col("pr").alias("pagerank"))
+        y = updated.select("id", "y")
+        change = updated.agg(F.sum(F.abs(F.col("y") - F.col("old"))), F.sum("y")).first()
+        if change[1] is None or change[0] <= tol * change[1]:
+            break
+    total = y.select(F.sum("y")).scalar()
+    return y.select("id", (F.col("y") / total).alias("pagerank"))
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 200) -> DataFrame:
