@@ -4,10 +4,13 @@ The horizon follows event time, not the clock: with ``M`` the greatest
 non-null timestamp, a row is active when ``timestamp >= M - horizon``
 (inclusive to the microsecond). Null times are never active.
 
-``M`` is planned as a scalar subquery over the timestamp column alone. Spark
-evaluates it once before the main scan and hands the bound to the Parquet
-reader, so row groups wholly older than the horizon are skipped and a short
-horizon over a long history reads little more than the recent data.
+``M`` is computed first, by one aggregate over the timestamp column alone,
+and brought back as an exact microsecond count. The bound then enters the
+plan as a literal, which Catalyst folds and pushes into the Parquet scan
+(``PushedFilters``): row groups wholly older than the horizon are skipped,
+so a short horizon over a long history reads little more than the recent
+data. (A scalar subquery would be evaluated once per scan that uses it and
+would only filter rows after decoding them.)
 """
 
 from __future__ import annotations
@@ -20,8 +23,11 @@ from agora.functions import horizon_start
 
 
 def latest_time_column(events: DataFrame, ts: str = "timestamp") -> Column:
-    """Scalar subquery: the greatest non-null event time (null if none)."""
-    return events.select(F.max(ts)).scalar()
+    """The greatest non-null event time as a timestamp literal (a null literal if none)."""
+    micros = events.agg(F.unix_micros(F.max(F.col(ts).cast("timestamp")))).first()[0]
+    if micros is None:
+        return F.lit(None).cast("timestamp")
+    return F.timestamp_micros(F.lit(micros))
 
 
 def latest_event_time(events: DataFrame, horizon: str = S.DEFAULT_HORIZON) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agora import schema as S
-from agora.operators import activity, history, quality, sketches, windows
-from agora.session import ensure_utc, new_work_dir
+from agora.operators import activity, history, propensity, quality, sketches, windows
+from agora.session import ensure_utc, new_work_dir, work_root
 from agora.sources.tables import read_interactions
 
 
@@ -88,3 +88,9 @@ def dedupe_events(spark: SparkSession, data_dir: str, output_dir: str | None = N
     out = output_dir or new_work_dir(spark, "dedupe")
     quality.dedupe_events(_events(spark, data_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase probability of each liked or wanted, not yet bought, (user, product) pair."""
+    work_root(spark)
+    return propensity.purchase_propensity(_events(spark, data_dir))
