@@ -6,7 +6,9 @@ which Spark runs in one task. Here the rows are range-partitioned on the
 order key instead: each range computes its local running value, the few
 per-range totals are combined in range order, and each row takes the
 greater of its local value and the carry from earlier ranges. Work and
-memory per task stay bounded by the range size.
+memory per task stay bounded by the range size. The range-partitioned rows
+are checkpointed once, so that every use sees the same assignment of rows
+to ranges.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agora.session import work_root
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -36,10 +40,14 @@ def exclusive_prefix_max(
     """
     group = list(group or [])
     n = _partitions(df, partitions)
+    work_root(df.sparkSession)
+    # Range bounds come from a sample whose rows depend on shuffle fetch
+    # order, so the range assignment is written once and read by both uses.
     ranged = (
         df.withColumn("_value", value)
         .repartitionByRange(n, *group, *order)
         .withColumn("_range", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     earlier = Window.partitionBy("_range", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.max("_value").over(earlier))
