@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from agora.sources.json_events import parse_event_lines
+from agora.streaming.counts import start_with_state_partitions
 
 
 def typed_line_stream(lines: DataFrame) -> DataFrame:
@@ -28,7 +29,11 @@ def typed_line_stream(lines: DataFrame) -> DataFrame:
 
 
 def start_ingest(
-    lines: DataFrame, table_path: str, checkpoint: str, available_now: bool = False
+    lines: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append typed events parsed from a stream of landed lines to a Parquet table."""
     writer = (
@@ -40,4 +45,4 @@ def start_ingest(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_state_partitions(writer, lines.sparkSession, state_partitions)

@@ -52,11 +52,16 @@ def start_pipeline(
     horizon: str = S.DEFAULT_HORIZON,
     delay: str = S.DEFAULT_DELAY,
     available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> LivePipeline:
     """Start the window-count query and the graph query side by side, each with its own checkpoint."""
     root = root.rstrip("/")
     counts = start_live_table(
-        windowed_counts(stream, delay), table, f"{root}/checkpoints/counts", available_now=available_now
+        windowed_counts(stream, delay),
+        table,
+        f"{root}/checkpoints/counts",
+        available_now=available_now,
+        state_partitions=state_partitions,
     )
     publisher = BatchGraphPublisher(f"{root}/graph", horizon)
     graph = start_graph_query(stream, publisher, f"{root}/checkpoints/graph", available_now=available_now)
