@@ -89,10 +89,11 @@ class BatchGraphPublisher:
 
     def kpis(self, spark: SparkSession) -> DataFrame:
         """All per-file KPI rows published so far."""
-        try:
-            return spark.read.parquet(self.kpi_path).select(self.file_col, *STAT_COLUMNS)
-        except Exception:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.kpi_path)
+        if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
             return spark.createDataFrame([], FILE_KPI_SCHEMA)
+        return spark.read.parquet(self.kpi_path).select(self.file_col, *STAT_COLUMNS)
 
 
 class RollingGraphPublisher:
@@ -111,24 +112,33 @@ class RollingGraphPublisher:
         return f"{self.root}/active"
 
     def _carried(self, spark: SparkSession, batch_id: int, columns: list[str]) -> DataFrame | None:
-        """Active rows stored by the latest batch before ``batch_id``, if any."""
+        """Active rows stored by the latest complete batch before ``batch_id``, if any.
+
+        Every batch stores its active rows, so that is normally ``batch_id - 1``
+        and costs one existence check; the folder is listed only after a gap.
+        """
         jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.state_root)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return None
-        earlier = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("batch_id=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            ):
-                number = int(name.split("=", 1)[1])
-                if number < batch_id:
-                    earlier.append(number)
-        if not earlier:
+        fs_path = jvm.org.apache.hadoop.fs.Path
+        root = fs_path(self.state_root)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+        def complete(number: int) -> bool:
+            return fs.exists(fs_path(f"{self.state_root}/batch_id={number}/_SUCCESS"))
+
+        latest = None
+        if batch_id > 0 and complete(batch_id - 1):
+            latest = batch_id - 1
+        elif fs.exists(root):
+            earlier = [
+                int(name.split("=", 1)[1])
+                for name in (status.getPath().getName() for status in fs.listStatus(root))
+                if name.startswith("batch_id=") and int(name.split("=", 1)[1]) < batch_id
+            ]
+            earlier = [number for number in earlier if complete(number)]
+            latest = max(earlier) if earlier else None
+        if latest is None:
             return None
-        return spark.read.parquet(f"{self.state_root}/batch_id={max(earlier)}").select(*columns)
+        return spark.read.parquet(f"{self.state_root}/batch_id={latest}").select(*columns)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
