@@ -22,14 +22,23 @@ from agora import schema as S
 from agora.functions import horizon_start
 
 
-def latest_time_column(events: DataFrame, ts: str = "timestamp") -> Column:
-    """The greatest non-null event time as a timestamp literal (a null literal if none)."""
-    micros = events.agg(F.unix_micros(F.max(F.col(ts).cast("timestamp")))).first()[0]
+def latest_time_micros(events: DataFrame, ts: str = "timestamp") -> int | None:
+    """The greatest non-null event time in microseconds since the epoch, or None."""
+    return events.agg(F.unix_micros(F.max(F.col(ts).cast("timestamp")))).first()[0]
+
+
+def time_literal(micros: int | None) -> Column:
+    """A timestamp literal from microseconds since the epoch (null for None)."""
     if micros is None:
         return F.lit(None).cast("timestamp")
     return F.timestamp_micros(F.lit(micros))
 
 
+def latest_time_column(events: DataFrame, ts: str = "timestamp") -> Column:
+    """The greatest non-null event time as a timestamp literal (a null literal if none)."""
+    return time_literal(latest_time_micros(events, ts))
+
+
 def latest_event_time(events: DataFrame, horizon: str = S.DEFAULT_HORIZON) -> DataFrame:
     """One row: the latest event time and the start of the horizon it implies."""
     return events.agg(F.max("timestamp").alias("latest_time")).select(

@@ -68,6 +68,18 @@ def quarantined_events(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull())
 
 
+def split_by_validity(events: DataFrame) -> DataFrame:
+    """Events with their ``reason`` and a ``table`` column naming their destination.
+
+    Valid rows go to ``clean`` (reason null), failing rows to ``quarantine``;
+    written partitioned by ``table``, both tables come from one pass.
+    """
+    checked = with_reason(events)
+    return checked.withColumn(
+        "table", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    )
+
+
 def dedupe_events(events: DataFrame) -> DataFrame:
     """One row per distinct event (the eight fields, nulls equal).
 

@@ -287,3 +287,32 @@ def merge_publications(current: DataFrame, publications: DataFrame) -> DataFrame
     replaced = collapsed_elements(winners).select(*CURRENT_GRAPH_COLUMNS)
     kept = current.join(newer.select("source"), on="source", how="left_anti").select(*CURRENT_GRAPH_COLUMNS)
     return kept.unionByName(replaced)
+
+
+def diff_keys(previous: DataFrame, current: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct keys of two snapshots compared: ``change`` is added, kept or removed.
+
+    Keys compare null-safely, so a null id is a value like any other.
+    """
+    prev = previous.select(*[F.col(k).alias(f"_p_{k}") for k in keys]).distinct().withColumn("_prev", F.lit(True))
+    cur = current.select(*keys).distinct().withColumn("_cur", F.lit(True))
+    joined = cur.join(prev, [F.col(k).eqNullSafe(F.col(f"_p_{k}")) for k in keys], "full_outer")
+    in_cur = F.col("_cur").isNotNull()
+    change = (
+        F.when(in_cur & F.col("_prev").isNotNull(), F.lit("kept"))
+        .when(in_cur, F.lit("added"))
+        .otherwise(F.lit("removed"))
+    )
+    return joined.select(
+        *[F.when(in_cur, F.col(k)).otherwise(F.col(f"_p_{k}")).alias(k) for k in keys], change.alias("change")
+    )
+
+
+def diff_vertices(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Vertex ids added, kept or removed between two vertex tables."""
+    return diff_keys(previous, current, ["id"])
+
+
+def diff_edges(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Edge keys (src, dst, relationship) added, kept or removed between two edge tables."""
+    return diff_keys(previous, current, ["src", "dst", "relationship"])

@@ -68,19 +68,14 @@ def product_price_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write valid events to ``clean`` and failing ones to ``quarantine``; return the quarantine.
+    """Write valid events to ``table=clean`` and failing ones to ``table=quarantine``; return the quarantine.
 
-    Both tables come from one checked pass over the events, which is cached
-    while the two writes read it.
+    One scan checks every row and one write splits them by outcome, so the
+    events are read once and never cached.
     """
     out = output_dir or new_work_dir(spark, "quarantine")
-    checked = quality.with_reason(_events(spark, data_dir)).persist()
-    try:
-        quality.valid_events(checked).write.mode("overwrite").parquet(f"{out}/clean")
-        quality.quarantined_events(checked).write.mode("overwrite").parquet(f"{out}/quarantine")
-    finally:
-        checked.unpersist()
-    return spark.read.parquet(f"{out}/quarantine")
+    quality.split_by_validity(_events(spark, data_dir)).write.mode("overwrite").partitionBy("table").parquet(out)
+    return spark.read.parquet(f"{out}/table=quarantine")
 
 
 def dedupe_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

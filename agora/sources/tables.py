@@ -37,3 +37,8 @@ def read_publications(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """The small person table used by the batch demonstrations."""
     return read_table(spark, data_dir, "people")
+
+
+def from_rows(spark: SparkSession, rows: list[tuple], columns: list[str] | str) -> DataFrame:
+    """A small table from literal rows; types are inferred unless ``columns`` is a DDL schema."""
+    return spark.createDataFrame(rows, columns)

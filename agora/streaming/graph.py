@@ -146,13 +146,13 @@ class RollingGraphPublisher:
         columns = batch.columns
         carried = self._carried(spark, batch_id, columns)
         rows = batch if carried is None else carried.unionByName(batch)
-        active = activity.active_events(rows, self.horizon)
+        newest = activity.latest_time_micros(rows)
         state_path = f"{self.state_root}/batch_id={batch_id}"
-        _overwrite(active, state_path)
-        kept = spark.read.parquet(state_path)
-        if kept.isEmpty():
+        bound = activity.time_literal(newest) - interval(self.horizon)
+        _overwrite(rows.where(F.col("timestamp") >= bound), state_path)
+        if newest is None:
             return  # nothing timed yet: keep the previous snapshot
-        publish_active_graph(kept, self.snapshot_root, batch_id)
+        publish_active_graph(spark.read.parquet(state_path), self.snapshot_root, batch_id)
 
 
 def start_graph_query(

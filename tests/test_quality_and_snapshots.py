@@ -61,3 +61,26 @@ def test_diff_applied_to_previous_gives_current(spark, data_root):
     current = {(r.snapshot_id, r.id) for r in ids.collect()}
     rebuilt = {(r.snapshot_id, r.id) for r in diff.where(F.col("change") != "removed").collect()}
     assert rebuilt == current
+
+
+def test_two_snapshot_diff(spark):
+    from agora.sources.tables import from_rows
+
+    previous = from_rows(spark, [("a",), ("b",), (None,)], "id string")
+    current = from_rows(spark, [("b",), ("c",), (None,), ("c",)], "id string")
+    got = {(r.id, r.change) for r in snapshots.diff_vertices(previous, current).collect()}
+    assert got == {("a", "removed"), ("b", "kept"), ("c", "added"), (None, "kept")}
+
+
+def test_quarantine_job_splits_in_one_pass(spark, data_root):
+    import tempfile
+
+    from agora.plans.history import quarantine_invalid_events
+
+    out = tempfile.mkdtemp(prefix="agora-quarantine-")
+    folder = os.path.join(data_root, "odd")
+    bad = quarantine_invalid_events(spark, folder, output_dir=f"{out}/q")
+    clean = spark.read.parquet(f"{out}/q/table=clean")
+    total = read_interactions(spark, folder).count()
+    assert bad.count() + clean.count() == total
+    assert clean.where(F.col("reason").isNotNull()).count() == 0
