@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agora import schema as S
 from agora.operators.graph import graph_stats
 
 
@@ -24,3 +25,50 @@ def daily_graph_stats(events: DataFrame) -> DataFrame:
         "active_products_count",
         "distinct_users",
     )
+
+
+def _funnel(action: F.Column) -> list[F.Column]:
+    return [
+        F.count_if(action == F.lit(S.ACTION_LIKE)).alias("likes"),
+        F.count_if(action == F.lit(S.ACTION_INTENT)).alias("intents"),
+        F.count_if(action == F.lit(S.ACTION_PURCHASE)).alias("purchases"),
+    ]
+
+
+def seller_funnel(events: DataFrame) -> DataFrame:
+    """Per seller: likes, intents and purchases of its offers, other actions, products and sales value.
+
+    Actions compare exactly (unknown, mis-cased or null ones count as
+    other); the sales value sums the non-null prices of purchases.
+    """
+    action = F.col("action_type")
+    is_purchase = action == F.lit(S.ACTION_PURCHASE)
+    return events.groupBy("seller_id").agg(
+        *_funnel(action),
+        F.count_if(~F.coalesce(action.isin(*S.ACTIONS), F.lit(False))).alias("other_actions"),
+        F.count_distinct("product_id").alias("products"),
+        F.sum(F.when(is_purchase, F.col("price"))).alias("sales_value"),
+    )
+
+
+def category_daily_funnel(events: DataFrame) -> DataFrame:
+    """Per UTC day and product category: likes, intents, purchases and the two conversion rates.
+
+    ``intent_rate`` is intents per like and ``purchase_rate`` purchases per
+    intent, null when the denominator is 0. Rows without a timestamp are
+    ignored; a null category is one group.
+    """
+    counted = (
+        events.where(F.col("timestamp").isNotNull())
+        .groupBy(F.to_date("timestamp").alias("day"), "product_cat")
+        .agg(*_funnel(F.col("action_type")))
+    )
+    return counted.select(
+        "day",
+        "product_cat",
+        "likes",
+        "intents",
+        "purchases",
+        F.when(F.col("likes") > 0, F.col("intents") / F.col("likes")).alias("intent_rate"),
+        F.when(F.col("intents") > 0, F.col("purchases") / F.col("intents")).alias("purchase_rate"),
+    )

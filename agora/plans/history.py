@@ -37,6 +37,16 @@ def product_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.product_action_counts(_events(spark, data_dir))
 
 
+def seller_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likes, intents, purchases, products and sales value per seller over the whole history."""
+    return history.seller_funnel(_events(spark, data_dir))
+
+
+def category_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like-to-intent and intent-to-purchase conversion per UTC day and product category."""
+    return history.category_daily_funnel(_events(spark, data_dir))
+
+
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct users per product and action."""
     return sketches.approx_product_reach(_events(spark, data_dir))
