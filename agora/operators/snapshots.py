@@ -57,6 +57,23 @@ def kpi_history(publications: DataFrame) -> DataFrame:
     )
 
 
+def resolved_publications(publications: DataFrame) -> DataFrame:
+    """One publication per (source, batch id): a republished batch resolves to its newest snapshot."""
+    newest = publications.groupBy("source", "batch_id").agg(F.max("snapshot_id").alias("snapshot_id"))
+    return publications.join(newest.select("snapshot_id"), on="snapshot_id", how="left_semi")
+
+
+def degree_history(publications: DataFrame) -> DataFrame:
+    """Degree of every vertex id in every batch of every source, replays resolved.
+
+    Repeated elements of one id collapse as the dashboard draws them:
+    smallest type, then label (null first), then degree.
+    """
+    return collapsed_elements(resolved_publications(publications)).select(
+        "source", "batch_id", "id", "type", "degree"
+    )
+
+
 def latest_publication_keys(publications: DataFrame) -> DataFrame:
     """Per source, the key of its newest publication: greatest batch id, then snapshot id."""
     newest = F.max(F.struct("batch_id", "snapshot_id")).alias("k")

@@ -18,6 +18,11 @@ def snapshot_kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return snap.kpi_history(read_publications(spark, data_dir))
 
 
+def vertex_degree_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Degree of each vertex id per source and batch, as a time series."""
+    return snap.degree_history(read_publications(spark, data_dir))
+
+
 def read_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest complete publication per source, or the empty default."""
     return snap.read_latest(read_publications(spark, data_dir))
