@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agora import schema as S
-from agora.operators import activity, history, propensity, quality, sketches, windows
+from agora.operators import activity, history, propensity, quality, sessions, sketches, windows
 from agora.session import ensure_utc, new_work_dir, work_root
 from agora.sources.tables import read_interactions
 
@@ -47,6 +47,11 @@ def category_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.category_daily_funnel(_events(spark, data_dir))
 
 
+def session_activity(spark: SparkSession, data_dir: str, gap: str = "30 minutes") -> DataFrame:
+    """User sessions split by ``gap`` of inactivity, with events, purchases and conversion."""
+    return sessions.sessions(_events(spark, data_dir), gap)
+
+
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct users per product and action."""
     return sketches.approx_product_reach(_events(spark, data_dir))
