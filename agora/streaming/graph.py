@@ -38,6 +38,33 @@ FILE_KPI_SCHEMA = (
 )
 
 
+def latest_complete_batch(spark: SparkSession, root: str, batch_id: int) -> int | None:
+    """The greatest batch id below ``batch_id`` with a complete folder ``root/batch_id=<n>``.
+
+    Each batch writes its folder, so that is normally ``batch_id - 1`` and
+    costs one existence check; the root is listed only after a gap.
+    """
+    jvm = spark.sparkContext._jvm
+    fs_path = jvm.org.apache.hadoop.fs.Path
+    base = fs_path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def complete(number: int) -> bool:
+        return fs.exists(fs_path(f"{root}/batch_id={number}/_SUCCESS"))
+
+    if batch_id > 0 and complete(batch_id - 1):
+        return batch_id - 1
+    if not fs.exists(base):
+        return None
+    earlier = [
+        int(name.split("=", 1)[1])
+        for name in (status.getPath().getName() for status in fs.listStatus(base))
+        if name.startswith("batch_id=") and int(name.split("=", 1)[1]) < batch_id
+    ]
+    earlier = [number for number in earlier if complete(number)]
+    return max(earlier) if earlier else None
+
+
 def per_file_active(events: DataFrame, horizon: str = S.DEFAULT_HORIZON, file_col: str = "file_name") -> DataFrame:
     """Rows within the horizon of their own file's newest event time."""
     newest = events.groupBy(file_col).agg(F.max("timestamp").alias("_file_max"))
@@ -112,30 +139,8 @@ class RollingGraphPublisher:
         return f"{self.root}/active"
 
     def _carried(self, spark: SparkSession, batch_id: int, columns: list[str]) -> DataFrame | None:
-        """Active rows stored by the latest complete batch before ``batch_id``, if any.
-
-        Every batch stores its active rows, so that is normally ``batch_id - 1``
-        and costs one existence check; the folder is listed only after a gap.
-        """
-        jvm = spark.sparkContext._jvm
-        fs_path = jvm.org.apache.hadoop.fs.Path
-        root = fs_path(self.state_root)
-        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-        def complete(number: int) -> bool:
-            return fs.exists(fs_path(f"{self.state_root}/batch_id={number}/_SUCCESS"))
-
-        latest = None
-        if batch_id > 0 and complete(batch_id - 1):
-            latest = batch_id - 1
-        elif fs.exists(root):
-            earlier = [
-                int(name.split("=", 1)[1])
-                for name in (status.getPath().getName() for status in fs.listStatus(root))
-                if name.startswith("batch_id=") and int(name.split("=", 1)[1]) < batch_id
-            ]
-            earlier = [number for number in earlier if complete(number)]
-            latest = max(earlier) if earlier else None
+        """Active rows stored by the latest complete batch before ``batch_id``, if any."""
+        latest = latest_complete_batch(spark, self.state_root, batch_id)
         if latest is None:
             return None
         return spark.read.parquet(f"{self.state_root}/batch_id={latest}").select(*columns)
