@@ -55,3 +55,18 @@ def test_snapshot_document_round_trip(spark):
     expected_edges = sorted(graph.graph_edges(active).collect(), key=repr)
     got_edges = sorted((tuple(e[k] for k in ("src", "dst", "relationship", "price")) for e in doc["edges"]), key=repr)
     assert [tuple(r) for r in expected_edges] == got_edges
+
+
+def test_snapshot_document_matches_graph_tables(spark, data_root):
+    import os
+
+    from agora.sources.tables import read_interactions
+
+    active = activity.active_events(read_interactions(spark, os.path.join(data_root, "sf0.01")), "1 day")
+    doc = json.loads(publish.snapshot_document(active, as_of="x").first()["document"])
+    vertices = sorted(((v["id"], v["type"], v["label"], v["in"], v["out"], v["degree"]) for v in doc["vertices"]), key=repr)
+    assert vertices == sorted((tuple(r) for r in graph.vertex_degrees(active).collect()), key=repr)
+    assert len(doc["edges"]) == graph.graph_edges(active).count()
+    stats = graph.graph_stats(active).first()
+    assert doc["stats"]["total_active_interactions"] == stats.total_active_interactions
+    assert doc["stats"]["active_users_count"] == stats.active_users_count
