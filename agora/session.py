@@ -32,6 +32,27 @@ BASE_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, partition_bytes: str = "256m") -> dict[str, str]:
+    """Settings for a large cluster, sized from its total executor cores.
+
+    Scans split files into ``partition_bytes`` pieces and shuffles aim at the
+    same size per partition: the initial shuffle partition count is three
+    per core, high enough for the largest stage, and adaptive execution
+    coalesces the small stages and splits skewed join partitions at run
+    time. Broadcasts stay at Spark's measured-size threshold.
+    """
+    partitions = max(200, 3 * int(total_cores))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": partition_bytes,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": partition_bytes,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    }
+
+
 def build_session(app_name: str = "agora", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Create or fetch a session with the settings the jobs expect."""
     builder = SparkSession.builder.appName(app_name)
