@@ -89,12 +89,18 @@ class BatchGraphPublisher:
             rows.unpersist()
 
     def kpis(self, spark: SparkSession) -> DataFrame:
-        """All per-file KPI rows published so far."""
+        """Per-file KPI rows published so far; a file delivered again keeps its latest batch's row."""
         jvm = spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.kpi_path)
         if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
             return spark.createDataFrame([], FILE_KPI_SCHEMA)
-        return spark.read.parquet(self.kpi_path).select(self.file_col, *STAT_COLUMNS)
+        latest = F.max(F.struct("batch_id", *STAT_COLUMNS)).alias("k")
+        return (
+            spark.read.parquet(self.kpi_path)
+            .groupBy(self.file_col)
+            .agg(latest)
+            .select(self.file_col, *[F.col(f"k.{c}").alias(c) for c in STAT_COLUMNS])
+        )
 
 
 class RollingGraphPublisher:
