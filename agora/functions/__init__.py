@@ -1,6 +1,7 @@
 """Column functions: labels, display attributes and time arithmetic."""
 
 from agora.functions.columns import (
+    canonical_text,
     double_text,
     duration_micros,
     edge_caption,
@@ -16,6 +17,7 @@ from agora.functions.columns import (
 )
 
 __all__ = [
+    "canonical_text",
     "double_text",
     "duration_micros",
     "edge_caption",

@@ -115,3 +115,25 @@ def snapshot_time(as_of: str | None = None) -> Column:
     if as_of is not None:
         return F.lit(as_of)
     return F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+
+
+# Precomposed accented lower-case Latin letters and their plain letters, in
+# matching order, for folding city spellings.
+ACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
+PLAIN = "aaaaaaceeeeiiiinooooouuuuyy"
+
+
+def canonical_text(c: Column) -> Column:
+    """A spelling-insensitive form: lower case, no accents, single spaces, trimmed.
+
+    Decomposed accents (combining marks) are dropped, precomposed ones folded
+    to their plain letter, and any run of Unicode white space becomes one
+    space, so ``" Saint-Étienne"``, ``"saint-etienne"`` and a decomposed
+    ``"Saint-E\u0301tienne"`` agree. An empty result is null.
+    """
+    lowered = F.lower(c)
+    unmarked = F.regexp_replace(lowered, r"\p{M}+", "")
+    folded = F.translate(unmarked, ACCENTED, PLAIN)
+    ligatures = F.regexp_replace(F.regexp_replace(folded, "œ", "oe"), "æ", "ae")
+    spaced = F.trim(F.regexp_replace(ligatures, r"(?U)\s+", " "))
+    return F.when(spaced != F.lit(""), spaced)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agora import schema as S
-from agora.functions import interval
+from agora.functions import canonical_text, interval
 from agora.operators.ordered import exclusive_prefix_max
 
 # Ids: the type prefix followed by ASCII digits only.
@@ -141,3 +141,22 @@ def late_event_report(events: DataFrame, delay: str = S.DEFAULT_DELAY, batch_col
         .agg(F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"))
         .select(batch_col, "watermark", "rows", "late_rows")
     )
+
+
+def city_variants(events: DataFrame) -> DataFrame:
+    """Per canonical city: how many raw spellings were sent, events and distinct users.
+
+    Rows are first reduced to distinct (raw city, user) pairs with their
+    counts, so the spelling fold runs once per pair rather than per event.
+    A null city is one group.
+    """
+    pairs = events.groupBy("user_city", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        pairs.withColumn("city", canonical_text(F.col("user_city")))
+        .groupBy("city")
+        .agg(
+            F.count_distinct("user_city").alias("spellings"),
+            F.sum("n").cast("long").alias("events"),
+            F.count_distinct("user_id").alias("users"),
+        )
+    )
