@@ -160,3 +160,21 @@ def city_variants(events: DataFrame) -> DataFrame:
             F.count_distinct("user_id").alias("users"),
         )
     )
+
+
+def price_history(events: DataFrame) -> DataFrame:
+    """Per (product, seller, price) offer: first and last time seen, and its events.
+
+    A repriced product or one sold by a second seller shows several rows,
+    one per offer edge of the graph. Rows without a product are left out;
+    null sellers and prices are values like any other.
+    """
+    return (
+        events.where(F.col("product_id").isNotNull())
+        .groupBy("product_id", "seller_id", "price")
+        .agg(
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+            F.count(F.lit(1)).alias("events"),
+        )
+    )

@@ -77,6 +77,11 @@ def user_city_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.user_city_conflicts(_events(spark, data_dir))
 
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's offers over time: first and last seen per seller and price."""
+    return quality.price_history(_events(spark, data_dir))
+
+
 def city_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical cities with their number of raw spellings, events and users."""
     return quality.city_variants(_events(spark, data_dir))
