@@ -48,3 +48,55 @@ def test_ingest_job_on_stored_lines(spark, data_root):
     distinct_nonblank = raw.dropDuplicates(["file_name", "line_no", "line"]).where("trim(line) != ''").count()
     assert result.count() == distinct_nonblank
     assert result.select("file_name", "line_no").distinct().count() == result.count()
+
+
+def _brute_force(file_name, line_no, line):
+    """The typing rules written out in plain Python."""
+    import json
+    import math
+    import re
+
+    fields = ["timestamp", "user_id", "user_city", "product_id", "product_cat", "seller_id", "action_type", "price"]
+    try:
+        doc = json.loads(line)
+    except ValueError:
+        doc = None
+    if not isinstance(doc, dict):
+        return (file_name, line_no) + (None,) * 8
+    out = []
+    ts = doc.get("timestamp")
+    value = None
+    if isinstance(ts, str) and re.match(
+        r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$", ts
+    ):
+        parsed = dt.datetime.fromisoformat(ts.replace("Z", "+00:00"))
+        value = parsed.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    out.append(value)
+    for name in fields[1:-1]:
+        v = doc.get(name)
+        if isinstance(v, str):
+            out.append(v)
+        elif isinstance(v, (int, float)) and not isinstance(v, bool):
+            out.append(str(v))
+        else:
+            out.append(None)
+    price = doc.get("price")
+    ok = isinstance(price, (int, float)) and not isinstance(price, bool) and math.isfinite(price)
+    out.append(float(price) if ok else None)
+    return (file_name, line_no, *out)
+
+
+def test_ingest_matches_plain_python_parse(spark, data_root):
+    import os
+
+    from agora.sources.tables import read_event_lines
+
+    for folder in ("sf0.01", "odd"):
+        raw = read_event_lines(spark, os.path.join(data_root, folder))
+        lines = {(r.file_name, r.line_no, r.line) for r in raw.collect()}
+        expected = sorted(
+            (_brute_force(*key) for key in lines if key[2] is not None and key[2].strip() != ""), key=repr
+        )
+        got = sorted((tuple(r) for r in ingest_event_lines(raw).collect()), key=repr)
+        assert len(got) == len(expected)
+        assert got == expected
