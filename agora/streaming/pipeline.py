@@ -15,16 +15,26 @@ from agora.streaming.graph import BatchGraphPublisher, start_graph_query
 
 @dataclass
 class LivePipeline:
+    spark: SparkSession
     counts: StreamingQuery
     graph: StreamingQuery
     publisher: BatchGraphPublisher
     table: str
 
+    def _both_active(self) -> bool:
+        return self.counts.isActive and self.graph.isActive
+
     def await_either(self, timeout: float | None = None) -> None:
-        """Wait until either query ends (or fails), then stop both."""
-        spark = self.counts.sparkSession
+        """Wait until either query ends (or fails), then stop both.
+
+        Terminations of other queries of the session are forgotten first, so
+        only these two queries end the wait.
+        """
         try:
-            spark.streams.awaitAnyTermination(timeout)
+            if self._both_active():
+                self.spark.streams.resetTerminated()
+                if self._both_active():
+                    self.spark.streams.awaitAnyTermination(timeout)
         finally:
             self.stop()
 
@@ -65,7 +75,7 @@ def start_pipeline(
     )
     publisher = BatchGraphPublisher(f"{root}/graph", horizon)
     graph = start_graph_query(stream, publisher, f"{root}/checkpoints/graph", available_now=available_now)
-    return LivePipeline(counts, graph, publisher, table)
+    return LivePipeline(stream.sparkSession, counts, graph, publisher, table)
 
 
 def pipeline_totals(spark: SparkSession, pipeline: LivePipeline) -> DataFrame:
