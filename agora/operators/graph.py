@@ -6,13 +6,13 @@ carrying its action and price, plus one seller-to-product ``PROPOSE`` edge per
 distinct (seller, product, price). Degrees count edges, parallel ones
 included, and are matched to vertices on the id alone.
 
-Plan shape. :func:`vertex_degrees` needs no edge table and no join: every
-event emits three endpoint rows, each distinct offer two, and one hash
-aggregate keyed by vertex sums their in/out contributions (map-side partial
-aggregation absorbs popular products). A window over the vertex id then
-spreads the id's degree to every vertex row of that id. Only the offer
-de-duplication and that window shuffle beyond the first aggregate, and both
-run on pre-aggregated rows.
+Plan shape. :func:`vertex_degrees` needs no edge table and no join and
+reads the events once: every event emits three vertex rows and one offer
+row, one hash aggregate sums the vertex contributions and de-duplicates the
+offers together (map-side partial aggregation absorbs popular products),
+a second one adds the offer edges per vertex row, and a window over the
+vertex id spreads the id's degree to every vertex row of that id. The two
+shuffles after the first run on pre-aggregated, vertex-level rows.
 """
 
 from __future__ import annotations
@@ -103,46 +103,68 @@ def in_degree(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
 
 
-def _contribution(vertex: Column, d_in: int, d_out: int) -> Column:
+def _row(kind: int, id_col: Column, vertex_type: Column, label: Column, d_in: int, d_out: int,
+         product: Column | None = None, price: Column | None = None, category: Column | None = None) -> Column:
     return F.struct(
-        vertex.getField("id").alias("id"),
-        vertex.getField("type").alias("type"),
-        vertex.getField("label").alias("label"),
+        F.lit(kind).alias("kind"),
+        id_col.alias("id"),
+        vertex_type.alias("type"),
+        label.alias("label"),
+        (product if product is not None else F.lit(None).cast("string")).alias("product"),
+        (price if price is not None else F.lit(None).cast("double")).alias("price"),
+        (category if category is not None else F.lit(None).cast("string")).alias("category"),
         F.lit(d_in).cast("long").alias("d_in"),
         F.lit(d_out).cast("long").alias("d_out"),
     )
 
 
+VERTEX_ROW, OFFER_ROW = 0, 1
+
+
 def vertex_degrees(active: DataFrame) -> DataFrame:
     """Degree centrality of every vertex row: in-, out- and total degree.
 
     A user seen with two cities gives two rows, each with the full degree of
     the id. A null id matches no edge and gets 0.
+
+    One scan: every event emits its buyer (one interaction edge out), its
+    product (one edge in) and its seller as vertex rows, plus one offer row
+    keyed by (seller, product, price). The first aggregate sums the vertex
+    rows and de-duplicates the offers in the same shuffle; each distinct
+    offer then adds one edge out of its seller and one into its product
+    (on the product row of one of the offer's categories, an existing
+    vertex row). A second aggregate sums per vertex row, and a window over
+    the id spreads the id's degree to all its rows.
     """
-    # Each event: its buyer sends one interaction edge, its product receives
-    # one; its seller is a vertex whose degree comes from the offers below.
-    per_event = active.select(
+    seller, product = F.col("seller_id"), F.col("product_id")
+    emitted = active.select(
         F.inline(
             F.array(
-                _contribution(user_vertex(), 0, 1),
-                _contribution(product_vertex(), 1, 0),
-                _contribution(seller_vertex(), 0, 0),
+                _row(VERTEX_ROW, F.col("user_id"), F.lit(S.TYPE_USER), user_label(F.col("user_city")), 0, 1),
+                _row(VERTEX_ROW, product, F.lit(S.TYPE_PRODUCT), F.col("product_cat"), 1, 0),
+                _row(VERTEX_ROW, seller, F.lit(S.TYPE_SELLER), F.lit(S.SELLER_LABEL), 0, 0),
+                _row(OFFER_ROW, seller, F.lit(S.TYPE_SELLER), F.lit(S.SELLER_LABEL), 0, 0,
+                     product=product, price=F.col("price"), category=F.col("product_cat")),
             )
         )
     )
-    # Each distinct offer: its seller sends one edge, its product receives one.
-    # The product's category is taken from one of the offer's events, so the
-    # contribution lands on an existing vertex row of that product.
-    offers = active.groupBy("seller_id", "product_id", "price").agg(F.min("product_cat").alias("product_cat"))
-    per_offer = offers.select(
+    first = emitted.groupBy("kind", "id", "type", "label", "product", "price").agg(
+        F.sum("d_in").alias("d_in"), F.sum("d_out").alias("d_out"), F.min("category").alias("category")
+    )
+    is_offer = F.col("kind") == F.lit(OFFER_ROW)
+    offer_ends = first.where(is_offer).select(
         F.inline(
             F.array(
-                _contribution(seller_vertex(), 0, 1),
-                _contribution(product_vertex(), 1, 0),
+                F.struct(F.col("id"), F.col("type"), F.col("label"),
+                         F.lit(0).cast("long").alias("d_in"), F.lit(1).cast("long").alias("d_out")),
+                F.struct(F.col("product").alias("id"), F.lit(S.TYPE_PRODUCT).alias("type"),
+                         F.col("category").alias("label"),
+                         F.lit(1).cast("long").alias("d_in"), F.lit(0).cast("long").alias("d_out")),
             )
         )
     )
-    own = per_event.unionByName(per_offer).groupBy(*VERTEX_COLUMNS).agg(
+    vertex_part = first.where(~is_offer).select(*VERTEX_COLUMNS, "d_in", "d_out")
+    own = vertex_part.unionByName(offer_ends).groupBy(*VERTEX_COLUMNS).agg(
         F.sum("d_in").alias("own_in"), F.sum("d_out").alias("own_out")
     )
     by_id = Window.partitionBy("id")
