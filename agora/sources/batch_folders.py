@@ -1,6 +1,6 @@
 """Per-batch output folders: finding the latest complete one.
 
-Streaming jobs here write each micro-batch's output (or carried state) to
+Snapshot publication and streaming jobs write each micro-batch's output (or carried state) to
 its own ``batch_id=<n>`` folder, overwriting on replay. A batch reads what
 the batch before it left, which keeps a replayed batch's result identical.
 """
@@ -14,7 +14,8 @@ def latest_complete_batch(spark: SparkSession, root: str, batch_id: int) -> int
     """The greatest batch id below ``batch_id`` with a complete folder ``root/batch_id=<n>``.
 
     Each batch writes its folder, so that is normally ``batch_id - 1`` and
-    costs one existence check; the root is listed only after a gap.
+    costs one existence check; otherwise the folder names are listed once and
+    checked for completeness from the newest down.
     """
     jvm = spark.sparkContext._jvm
     fs_path = jvm.org.apache.hadoop.fs.Path
@@ -28,10 +29,15 @@ def latest_complete_batch(spark: SparkSession, root: str, batch_id: int) -> int
         return batch_id - 1
     if not fs.exists(base):
         return None
-    earlier = [
-        int(name.split("=", 1)[1])
-        for name in (status.getPath().getName() for status in fs.listStatus(base))
-        if name.startswith("batch_id=") and int(name.split("=", 1)[1]) < batch_id
-    ]
-    earlier = [number for number in earlier if complete(number)]
-    return max(earlier) if earlier else None
+    earlier = sorted(
+        (
+            int(name.split("=", 1)[1])
+            for name in (status.getPath().getName() for status in fs.listStatus(base))
+            if name.startswith("batch_id=") and name.split("=", 1)[1].isdigit()
+        ),
+        reverse=True,
+    )
+    for number in earlier:
+        if number < batch_id and complete(number):
+            return number
+    return None

@@ -16,10 +16,10 @@ A failed write raises, so a streaming batch fails and is retried on restart.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from agora import schema as S
+from agora.sources.batch_folders import latest_complete_batch
 
 PARTS = ("vertices", "edges", "stats")
 
@@ -63,9 +63,12 @@ def read_snapshot(spark: SparkSession, root: str, batch_id: int) -> dict[str, Da
 
 
 def latest_batch_id(spark: SparkSession, root: str) -> int | None:
-    """The greatest batch id with complete stats, or None."""
-    row = published_stats(spark, root).agg(F.max("batch_id").alias("b")).first()
-    return None if row is None or row["b"] is None else int(row["b"])
+    """The greatest batch id with complete stats, or None.
+
+    Found from the names of the stats folders (newest first), without
+    reading the stats of every published batch.
+    """
+    return latest_complete_batch(spark, f"{root.rstrip('/')}/stats", 2**62)
 
 
 def empty_snapshot(spark: SparkSession) -> dict[str, DataFrame]:

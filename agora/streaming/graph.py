@@ -31,7 +31,7 @@ from agora.operators import activity
 from agora.operators.graph import graph_stats
 from agora.operators.publish import STAT_COLUMNS, publish_active_graph
 from agora.session import ensure_utc
-from agora.streaming.batches import latest_complete_batch
+from agora.sources.batch_folders import latest_complete_batch
 
 FILE_KPI_SCHEMA = (
     "file_name string, total_active_interactions bigint, active_users_count bigint, "

@@ -20,7 +20,7 @@ from agora.functions import interval
 from agora.operators.activity import time_literal
 from agora.operators.ordered import exclusive_prefix_max
 from agora.session import ensure_utc
-from agora.streaming.batches import latest_complete_batch
+from agora.sources.batch_folders import latest_complete_batch
 
 
 class LateFileReporter:
