@@ -10,7 +10,7 @@ Plan shape. :func:`vertex_degrees` needs no edge table and no join and
 reads the events once: every event emits three vertex rows and one offer
 row, one hash aggregate sums the vertex contributions and de-duplicates the
 offers together (map-side partial aggregation absorbs popular products),
-a second one adds the offer edges per vertex row, and a window over the
+a second one sums the offers' edge ends per id, and a window over the
 vertex id spreads the id's degree to every vertex row of that id. The two
 shuffles after the first run on pre-aggregated, vertex-level rows.
 """
@@ -104,7 +104,7 @@ def in_degree(edges: DataFrame) -> DataFrame:
 
 
 def _row(kind: int, id_col: Column, vertex_type: Column, label: Column, d_in: int, d_out: int,
-         product: Column | None = None, price: Column | None = None, category: Column | None = None) -> Column:
+         product: Column | None = None, price: Column | None = None) -> Column:
     return F.struct(
         F.lit(kind).alias("kind"),
         id_col.alias("id"),
@@ -112,12 +112,22 @@ def _row(kind: int, id_col: Column, vertex_type: Column, label: Column, d_in: in
         label.alias("label"),
         (product if product is not None else F.lit(None).cast("string")).alias("product"),
         (price if price is not None else F.lit(None).cast("double")).alias("price"),
-        (category if category is not None else F.lit(None).cast("string")).alias("category"),
         F.lit(d_in).cast("long").alias("d_in"),
         F.lit(d_out).cast("long").alias("d_out"),
     )
 
 
+def _end(id_col: Column, vertex_type: Column, label: Column, d_in: Column, d_out: Column, vertex: bool) -> Column:
+    return F.struct(
+        id_col.alias("id"),
+        vertex_type.alias("type"),
+        label.alias("label"),
+        d_in.cast("long").alias("d_in"),
+        d_out.cast("long").alias("d_out"),
+        F.lit(vertex).alias("vertex"),
+    )
+
+
 VERTEX_ROW, OFFER_ROW = 0, 1
 
 
@@ -127,14 +137,15 @@ def vertex_degrees(active: DataFrame) -> DataFrame:
     A user seen with two cities gives two rows, each with the full degree of
     the id. A null id matches no edge and gets 0.
 
-    One scan: every event emits its buyer (one interaction edge out), its
-    product (one edge in) and its seller as vertex rows, plus one offer row
-    keyed by (seller, product, price). The first aggregate sums the vertex
-    rows and de-duplicates the offers in the same shuffle; each distinct
-    offer then adds one edge out of its seller and one into its product
-    (on the product row of one of the offer's categories, an existing
-    vertex row). A second aggregate sums per vertex row, and a window over
-    the id spreads the id's degree to all its rows.
+    One scan, three shuffles, hash aggregates only. Every event emits its
+    buyer (one interaction edge out), its product (one edge in) and its
+    seller as vertex rows, plus one offer row keyed by (seller, product,
+    price); the first aggregate sums the vertex rows and de-duplicates the
+    offers in the same shuffle. Each row of that result then emits either
+    itself or, for an offer, its two edge ends keyed by id alone (one out of
+    the seller, one into the product); a second aggregate sums per vertex
+    row and per id, and a window over the id adds the edge ends to every
+    vertex row of the id, after which the edge-end rows are dropped.
     """
     seller, product = F.col("seller_id"), F.col("product_id")
     emitted = active.select(
@@ -143,37 +154,35 @@ def vertex_degrees(active: DataFrame) -> DataFrame:
                 _row(VERTEX_ROW, F.col("user_id"), F.lit(S.TYPE_USER), user_label(F.col("user_city")), 0, 1),
                 _row(VERTEX_ROW, product, F.lit(S.TYPE_PRODUCT), F.col("product_cat"), 1, 0),
                 _row(VERTEX_ROW, seller, F.lit(S.TYPE_SELLER), F.lit(S.SELLER_LABEL), 0, 0),
-                _row(OFFER_ROW, seller, F.lit(S.TYPE_SELLER), F.lit(S.SELLER_LABEL), 0, 0,
-                     product=product, price=F.col("price"), category=F.col("product_cat")),
+                _row(OFFER_ROW, seller, F.lit(None).cast("string"), F.lit(None).cast("string"), 0, 0,
+                     product=product, price=F.col("price")),
             )
         )
     )
     first = emitted.groupBy("kind", "id", "type", "label", "product", "price").agg(
-        F.sum("d_in").alias("d_in"), F.sum("d_out").alias("d_out"), F.min("category").alias("category")
+        F.sum("d_in").alias("d_in"), F.sum("d_out").alias("d_out")
     )
-    is_offer = F.col("kind") == F.lit(OFFER_ROW)
-    offer_ends = first.where(is_offer).select(
-        F.inline(
-            F.array(
-                F.struct(F.col("id"), F.col("type"), F.col("label"),
-                         F.lit(0).cast("long").alias("d_in"), F.lit(1).cast("long").alias("d_out")),
-                F.struct(F.col("product").alias("id"), F.lit(S.TYPE_PRODUCT).alias("type"),
-                         F.col("category").alias("label"),
-                         F.lit(1).cast("long").alias("d_in"), F.lit(0).cast("long").alias("d_out")),
-            )
-        )
-    )
-    vertex_part = first.where(~is_offer).select(*VERTEX_COLUMNS, "d_in", "d_out")
-    own = vertex_part.unionByName(offer_ends).groupBy(*VERTEX_COLUMNS).agg(
+    no_text = F.lit(None).cast("string")
+    ends = F.when(
+        F.col("kind") == F.lit(OFFER_ROW),
+        F.array(
+            _end(F.col("id"), no_text, no_text, F.lit(0), F.lit(1), False),
+            _end(F.col("product"), no_text, no_text, F.lit(1), F.lit(0), False),
+        ),
+    ).otherwise(F.array(_end(F.col("id"), F.col("type"), F.col("label"), F.col("d_in"), F.col("d_out"), True)))
+    own = first.select(F.inline(ends)).groupBy("id", "type", "label", "vertex").agg(
         F.sum("d_in").alias("own_in"), F.sum("d_out").alias("own_out")
     )
     by_id = Window.partitionBy("id")
     matched = F.col("id").isNotNull()
     in_deg = F.when(matched, F.sum("own_in").over(by_id)).otherwise(F.lit(0)).cast("long")
     out_deg = F.when(matched, F.sum("own_out").over(by_id)).otherwise(F.lit(0)).cast("long")
-    return own.select(
-        *VERTEX_COLUMNS, in_deg.alias("in_degree"), out_deg.alias("out_degree")
-    ).withColumn("degree", F.col("in_degree") + F.col("out_degree"))
+    return (
+        own.select(*VERTEX_COLUMNS, "vertex", in_deg.alias("in_degree"), out_deg.alias("out_degree"))
+        .where(F.col("vertex"))
+        .drop("vertex")
+        .withColumn("degree", F.col("in_degree") + F.col("out_degree"))
+    )
 
 
 def vertex_degrees_by_join(vertices: DataFrame, edges: DataFrame) -> DataFrame:
