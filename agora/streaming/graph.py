@@ -78,13 +78,20 @@ class BatchGraphPublisher:
         ensure_utc(batch.sparkSession)
         rows = batch.persist()
         try:
-            timed = rows.where(F.col("timestamp").isNotNull())
-            newest = timed.select(F.max(self.file_col)).first()[0]
+            # The newest file with a timed row and, as the struct's second
+            # field, the latest time within that file: one job.
+            newest = (
+                rows.where(F.col("timestamp").isNotNull())
+                .agg(F.max(F.struct(F.col(self.file_col), F.unix_micros("timestamp"))).alias("n"))
+                .first()["n"]
+            )
             if newest is None:
                 return  # no timed row: keep the previous snapshot
+            last_file, latest = newest
             _overwrite(per_file_kpis(rows, self.horizon, self.file_col), f"{self.kpi_path}/batch_id={batch_id}")
-            last_file = rows.where(F.col(self.file_col) == F.lit(newest))
-            publish_active_graph(activity.active_events(last_file, self.horizon), self.snapshot_root, batch_id)
+            file_rows = rows.where(F.col(self.file_col) == F.lit(last_file))
+            bound = activity.time_literal(latest) - interval(self.horizon)
+            publish_active_graph(file_rows.where(F.col("timestamp") >= bound), self.snapshot_root, batch_id)
         finally:
             rows.unpersist()
 
