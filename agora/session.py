@@ -3,9 +3,9 @@
 Jobs that must write (published snapshots, de-duplicated tables, streaming
 checkpoints, lineage cuts of iterative algorithms) write below the folder the
 session names in ``spark.checkpoint.dir``. On a cluster that folder is shared
-storage set by the operator. Only when the session names none, as on a
-single machine or in tests, does :func:`work_root` create a local folder and
-register it as the checkpoint folder.
+storage set by the operator, and a session without it is refused. Only a
+local-mode session without the setting, as on a single machine or in tests,
+gets a local folder registered as its checkpoint folder.
 """
 
 from __future__ import annotations
@@ -76,11 +76,17 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 def work_root(spark: SparkSession) -> str:
     """Root for job outputs: the session's checkpoint folder.
 
-    When the session names none, a fresh local folder is created and set as
-    the checkpoint folder, which is only meant for single-machine runs.
+    When the session names none and runs in local mode, a fresh local folder
+    is created and set as the checkpoint folder. On a cluster a local folder
+    would not be shared by the executors, so a missing setting is an error.
     """
     root = checkpoint_root(spark)
     if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder shared by all executors; "
+                "jobs write their outputs and checkpoints below it"
+            )
         root = tempfile.mkdtemp(prefix="agora-work-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
