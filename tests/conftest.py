@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import SparkSession
 
-from agora.session import build_session
+from agora.session import build_session, checkpoint_root
 
 TABLES = ("interactions", "event_lines", "graph_snapshots", "people", "events", "part", "lineitem", "orders",
           "customer", "nation")
@@ -34,7 +34,8 @@ def spark() -> SparkSession:
         conf={"spark.sql.shuffle.partitions": "4", "spark.default.parallelism": "4"},
     )
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="agora-test-ckpt-"))
+    if checkpoint_root(session) is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="agora-test-ckpt-"))
     yield session
     session.stop()
 
