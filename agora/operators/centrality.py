@@ -1,10 +1,10 @@
 """Iterative graph algorithms on the active graph: PageRank and connected components.
 
-Both iterate DataFrame joins and aggregates; each iteration is one shuffle
-of the edge table. The loop on the driver only holds the iteration count
-and one convergence figure. Each iteration's result is written with
-``checkpoint()`` into the session's checkpoint folder, which cuts the plan
-and the lineage, so a lost executor recomputes at most one iteration.
+Both iterate DataFrame joins and aggregates. The loop on the driver only holds
+the iteration count and one convergence figure. Each iteration's result goes
+into the session's checkpoint folder, which cuts the plan and the lineage, so
+a lost executor recomputes at most one iteration. An iteration that does not
+converge within its limit is an error, never a silent partial result.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.session import new_work_dir, work_root
+from agora.operators.components import component_labels
+from agora.session import work_root
+
 
 def _materialise(df: DataFrame) -> DataFrame:
     """Write one iteration's result to the checkpoint folder.
@@ -83,84 +85,22 @@ def pagerank(
         change = updated.agg(F.sum(F.abs(F.col("y") - F.col("old"))), F.sum("y")).first()
         if change[1] is None or change[0] <= tol * change[1]:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge to {tol} within {max_iter} iterations")
     total = y.select(F.sum("y")).scalar()
     return y.select("id", (F.col("y") / total).alias("pagerank"))
 
 
-class _IterationStore:
-    """Iteration results written as Parquet below a fresh work folder.
-
-    Reading a written result back gives Spark real size statistics (a
-    checkpoint keeps the estimate of the plan it came from, which for a
-    table joined with itself grows at every iteration). Results older than
-    the previous one are removed, since only this run created them.
-    """
-
-    def __init__(self, spark, name: str):
-        self.spark = spark
-        self.root = new_work_dir(spark, name)
-        self.written = 0
-        self.rotating: list[str] = []
-
-    def put(self, df: DataFrame, keep: bool = False) -> DataFrame:
-        """Write ``df`` and read it back; unless kept, it joins the rotation of iteration results."""
-        path = f"{self.root}/part={self.written}"
-        self.written += 1
-        df.write.mode("overwrite").parquet(path)
-        if not keep:
-            self.rotating.append(path)
-            if len(self.rotating) > 2:
-                self._remove(self.rotating.pop(0))
-        return self.spark.read.parquet(path)
-
-    def _remove(self, path: str) -> None:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
-
-
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Weakly connected components: each id labelled with the smallest id of its component.
 
-    Every iteration first takes, per id, the least of its own label and its
-    neighbours' labels (one join with the edges and one aggregate), then
-    jumps pointers: an id takes its label's label when smaller, which
-    roughly halves the remaining distance to the component's smallest id.
-    Labels are always ids of the same component and never grow, so the
-    fixed point labels every component with its smallest id; it is reached
-    when no label changes. Ids compare in binary (code point) order.
-    Returns ``id``, ``component`` and ``component_size``.
+    Ids compare in binary (code point) order. Ids without an edge to another
+    id are components of their own. Returns ``id``, ``component`` and
+    ``component_size``.
     """
-    spark = vertices.sparkSession
-    store = _IterationStore(spark, "components")
     ids = vertices.select("id").where(F.col("id").isNotNull()).distinct()
-    pairs = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst")
-    undirected = store.put(
-        pairs.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-        .unionByName(pairs.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-        .where(F.col("a") != F.col("b"))
-        .distinct(),
-        keep=True,
+    labels = ids.join(component_labels(edges), on="id", how="left").select(
+        "id", F.coalesce("component", "id").alias("component")
     )
-    labels = store.put(ids.select("id", F.col("id").alias("component")))
-    for _ in range(max_iter):
-        offered = undirected.join(labels.select(F.col("id").alias("a"), "component"), on="a").select(
-            F.col("b").alias("id"), F.lit(None).cast("string").alias("old"), "component"
-        )
-        own = labels.select("id", F.col("component").alias("old"), "component")
-        hooked = (
-            own.unionByName(offered)
-            .groupBy("id")
-            .agg(F.min("old").alias("old"), F.min("component").alias("component"))
-            .where(F.col("old").isNotNull())
-        )
-        parent = hooked.select(F.col("id").alias("component"), F.col("component").alias("grand"))
-        jumped = hooked.join(parent, on="component", how="left").select(
-            "id", "old", F.least("component", F.coalesce("grand", F.col("component"))).alias("component")
-        )
-        updated = store.put(jumped)
-        labels = updated.select("id", "component")
-        if updated.where(F.col("component") != F.col("old")).isEmpty():
-            break
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, on="component").select("id", "component", "component_size")
