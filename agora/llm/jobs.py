@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agora.llm import packing, simhash, tokens
+from agora.llm import license_scan, packing, simhash, tokens
 from agora.sources.tables import read_table
 
 
@@ -28,3 +28,10 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document: three-word shingles, two differing bits."""
     return simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), words=3, max_bits=2)
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices found in every document."""
+    return license_scan.scan_licenses(read_table(spark, data_dir, "documents")).withColumnsRenamed(
+        {"n_phrases": "n_base", "phrase_labels": "base_labels"}
+    )
