@@ -7,11 +7,37 @@ reports and comparisons need.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from agora.llm import license_scan, packing, simhash, tokens
+from agora.llm import license_scan, packing, quality_ranking, quality_rules, simhash, tokens
 from agora.sources.tables import read_table
 
+# Published score from which on a document counts as good.
+QUALITY_THRESHOLD = 0.7
+
+
+def fold(folds: int) -> Column:
+    """Fold of a document by a checksum of its id, for held-out evaluation."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def quality_ranking_model(spark: SparkSession, data_dir: str) -> quality_ranking.Ranking:
+    """The quality ranking learned from the labels outside the held-out fold."""
+    labels = read_table(spark, data_dir, "labels").where(fold(4) != 2)
+    return quality_ranking.learn(
+        read_table(spark, data_dir, "documents"), labels.select("doc_id", (F.col("quality") == 1).alias("good")), "good"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score and decision for every document; ``held_out`` marks those never learned from."""
+    score = quality_ranking.scorer(quality_ranking_model(spark, data_dir))
+    scored = read_table(spark, data_dir, "documents").select(
+        "doc_id", (fold(4) == 2).alias("held_out"), score("text").alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
 
 def pack_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in 2048-token training sequences."""
@@ -35,3 +61,8 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return license_scan.scan_licenses(read_table(spark, data_dir, "documents")).withColumnsRenamed(
         {"n_phrases": "n_base", "phrase_labels": "base_labels"}
     )
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule measures and verdict for every document, boilerplate lines of its source included."""
+    return quality_rules.judge(read_table(spark, data_dir, "documents"), host="source")
