@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import license_scan, packing, quality_ranking, quality_rules, simhash, tokens
+from agora.llm import language_id, license_scan, packing, quality_ranking, quality_rules, simhash, tokens, topk
 from agora.sources.tables import read_table
 
 # Published score from which on a document counts as good.
@@ -66,3 +66,16 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule measures and verdict for every document, boilerplate lines of its source included."""
     return quality_rules.judge(read_table(spark, data_dir, "documents"), host="source")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; ``held_out`` marks those never learned from."""
+    documents = read_table(spark, data_dir, "documents").withColumn("held_out", fold(5) == 0)
+    models = language_id.learn(documents.where(~F.col("held_out")))
+    return language_id.identify_languages(documents, models, "doc_id", "held_out")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors of highest inner product for every twentieth id, over all vectors."""
+    vectors = topk.quantised(read_table(spark, data_dir, "embeddings"))
+    return topk.top_k(vectors, vectors.where(F.col("id") % 20 == 0), k=20)

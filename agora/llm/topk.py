@@ -15,9 +15,10 @@ row, so a task holds two blocks and the scores between them however many
 vectors there are. Scores are integers and exact.
 
 Defined results: vectors that are null, empty or hold a null or non-finite
-component take no part; vectors of different lengths compare over their common
-components; equal scores rank by smaller id; a query never finds its own id;
-with fewer than k candidates all are returned.
+component take no part; a repeated id counts once, with its smallest vector;
+vectors of different lengths compare over their common components; equal scores
+rank by smaller id; a query never finds its own id; with fewer than k
+candidates all are returned.
 """
 
 from __future__ import annotations
@@ -26,12 +27,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.llm.storage import stored
 
-BLOCK = "ids binary, width int, vectors binary"
+LOWEST = -(2**62)
 # Every product and sum below this is exact in double precision.
 EXACT = 2.0**53
 
@@ -39,30 +40,38 @@ EXACT = 2.0**53
 def quantised(vectors: DataFrame, factor: float = 64.0, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``id`` and integer ``components``: each component times ``factor``, rounded down."""
     as_double = F.transform(vector, lambda x: x.cast("double"))
-    usable = F.size(vector).cast("int") > 0
     finite = F.forall(as_double, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.where(F.col(key).isNotNull() & usable & finite).select(
-        F.col(key).cast("long").alias("id"), F.transform(as_double, lambda x: F.floor(x * factor)).alias("components")
+    return (
+        vectors.where(F.col(key).isNotNull() & (F.size(vector) > 0) & finite)
+        .select(F.col(key).cast("long").alias("id"), F.transform(as_double, lambda x: F.floor(x * factor)).alias("components"))
+        .groupBy("id")
+        .agg(F.min("components").alias("components"))
     )
 
 
-def _packed(vectors: DataFrame, rows: int, per_block: int) -> DataFrame:
-    """Vectors in blocks of at most ``per_block``, dealt evenly."""
+def _packed(vectors: DataFrame, per_block: int, prefix: str) -> DataFrame:
+    """Vectors in blocks of at most ``per_block`` rows, with the cutoffs that queries carry."""
+    with_cutoff = "cutoff" in vectors.columns
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, per_block):
                 part = batch.slice(at, per_block)
-                lists = [np.asarray(v, np.int64) for v in part.column(1).to_pylist()]
-                matrix = np.zeros((len(lists), max(map(len, lists))), np.int64)
-                for row, values in enumerate(lists):
+                components = part.column(1).to_pylist()
+                matrix = np.zeros((len(components), max(map(len, components))), np.int64)
+                for row, values in enumerate(components):
                     matrix[row, : len(values)] = values
-                ids = part.column(0).to_numpy(zero_copy_only=False)
-                yield pa.RecordBatch.from_pydict(
-                    {"ids": [ids.tobytes()], "width": pa.array([matrix.shape[1]], pa.int32()), "vectors": [matrix.tobytes()]}
-                )
+                block = {
+                    f"{prefix}_ids": [part.column(0).to_numpy(zero_copy_only=False).tobytes()],
+                    f"{prefix}_rows": [matrix.tobytes()],
+                }
+                if with_cutoff:
+                    block["cutoffs"] = [part.column(2).to_numpy(zero_copy_only=False).tobytes()]
+                yield pa.RecordBatch.from_pydict(block)
 
-    return vectors.repartition(max(1, -(-rows // per_block))).mapInArrow(pack, BLOCK)
+    blocks = max(1, -(-vectors.count() // per_block))
+    schema = f"{prefix}_ids binary, {prefix}_rows binary" + (", cutoffs binary" if with_cutoff else "")
+    return stored(vectors.repartition(blocks).mapInArrow(pack, schema), f"{prefix}-blocks")
 
 
 def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -73,46 +82,73 @@ def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return queries @ vectors.T
 
 
-def _partial_scores(row: dict, slices: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids of a block pair and its scores per list; a query's own id scores lowest everywhere."""
-    query_ids, vector_ids = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["ids"], np.int64)
-    queries = np.frombuffer(row["queries"], np.int64).reshape(len(query_ids), row["query_width"])
-    vectors = np.frombuffer(row["vectors"], np.int64).reshape(len(vector_ids), row["width"])
-    width = min(row["query_width"], row["width"])
+def _list_scores(row: dict, slices: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of a pair of blocks and, per list, the scores between them."""
+    query_ids, vector_ids = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["vector_ids"], np.int64)
+    queries = np.frombuffer(row["query_rows"], np.int64).reshape(len(query_ids), -1)
+    vectors = np.frombuffer(row["vector_rows"], np.int64).reshape(len(vector_ids), -1)
+    width = min(queries.shape[1], vectors.shape[1])
     bounds = [width * i // slices for i in range(slices + 1)]
-    return query_ids, vector_ids, np.stack([
-        _products(queries[:, a:b], vectors[:, a:b]) for a, b in zip(bounds, bounds[1:], strict=False)
-    ])
+    lists = [_products(queries[:, a:b], vectors[:, a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
+    return query_ids, vector_ids, np.stack(lists)
 
 
-def _best_columns(scores: np.ndarray, k: int) -> np.ndarray:
-    """Column numbers of the ``k`` largest entries of each row, in any order."""
-    return np.argpartition(-scores, k - 1, axis=1)[:, :k] if scores.shape[1] > k else np.tile(np.arange(scores.shape[1]), (len(scores), 1))
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One pair of blocks at a time."""
+    for batch in batches:
+        for at in range(batch.num_rows):
+            yield batch.slice(at, 1).to_pylist()[0]
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, slices: int = 2, vectors_per_block: int = 4096, queries_per_block: int = 1024) -> DataFrame:
+def top_k(
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 20,
+    slices: int = 2,
+    vectors_per_block: int = 4096,
+    queries_per_block: int = 512,
+) -> DataFrame:
     """The ``k`` best vectors of every query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have ``id`` and integer ``components`` (see :func:`quantised`).
     """
-    blocks = stored(_packed(vectors, vectors.count(), vectors_per_block), "vector-blocks")
-    asked = stored(_packed(queries, queries.count(), queries_per_block), "query-blocks").select(
-        F.col("ids").alias("query_ids"), F.col("width").alias("query_width"), F.col("vectors").alias("queries")
-    )
-    # Whole blocks meet, never single rows: each pair is one row of the plan.
-    pairs = blocks.crossJoin(asked)
+    blocks = _packed(vectors, vectors_per_block, "vector")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                query_ids, vector_ids, parts = _partial_scores(row, slices)
-                whole = parts.sum(0)
-                local = np.unique(np.hstack([_best_columns(part, k + 1) for part in parts]), axis=1) if False else None
-                del local
-                for at, query in enumerate(query_ids):
-                    chosen = np.unique(np.concatenate([_best_columns(part[at : at + 1], k + 1)[0] for part in parts]))
-                    chosen = chosen[vector_ids[chosen] != query]
-                    best = np.sort(whole[at, chosen])[::-1][:k]
-                    yield pa.RecordBatch.from_pydict({"query_id": [query], "scores": [best]})
-
-    return pairs.mapInArrow(gather, "query_id long, scores array<long>")
+        for row in _rows(batches):
+            query_ids, vector_ids, lists = _list_scores(row, slices)
+            whole = lists.sum(0)
+            whole[query_ids[:, None] == vector_ids[None, :]] = LOWEST
+            taken = min(k + 1, len(vector_ids))
+            heads = np.argpartition(-lists, taken - 1, axis=2)[:, :, :taken]
+            seen = np.zeros(whole.shape, bool)
+            for head in heads:
+                np.put_along_axis(seen, head, True, axis=1)
+            best = -np.sort(-np.where(seen, whole, LOWEST), axis=1)[:, :k]
+            at, column = np.nonzero(best > LOWEST)
+            yield pa.RecordBatch.from_pydict({"id": query_ids[at], "score": best[at, column]})
+
+    # Whole blocks meet, never single rows: each pair of blocks is one row of the plan.
+    gathered = blocks.crossJoin(_packed(queries, queries_per_block, "query")).mapInArrow(gather, "id long, score long")
+    by_score = Window.partitionBy("id").orderBy(F.desc("score"))
+    kth = gathered.withColumn("nth", F.row_number().over(by_score)).where(F.col("nth") <= k)
+    cutoffs = kth.groupBy("id").agg(F.when(F.count(F.lit(1)) == k, F.min("score")).alias("cutoff"))
+    informed = queries.join(cutoffs, on="id", how="left").select("id", "components", F.coalesce("cutoff", F.lit(LOWEST)).alias("cutoff"))
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            query_ids, vector_ids, lists = _list_scores(row, slices)
+            cutoff = np.frombuffer(row["cutoffs"], np.int64)
+            share = -(-cutoff // slices)
+            query, vector = np.nonzero((lists >= share[None, :, None]).any(0))
+            score = lists[:, query, vector].sum(0)
+            resolved = (score >= cutoff[query]) & (query_ids[query] != vector_ids[vector])
+            yield pa.RecordBatch.from_pydict({
+                "query_id": query_ids[query[resolved]], "vec_id": vector_ids[vector[resolved]], "score": score[resolved]
+            })
+
+    found = blocks.crossJoin(_packed(informed, queries_per_block, "query")).mapInArrow(
+        collect, "query_id long, vec_id long, score long"
+    )
+    ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
