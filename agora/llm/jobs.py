@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import language_id, license_scan, packing, quality_ranking, quality_rules, simhash, tokens, topk
+from agora.llm import (
+    html_text,
+    language_id,
+    license_scan,
+    packing,
+    quality_ranking,
+    quality_rules,
+    simhash,
+    tokens,
+    topk,
+)
 from agora.sources.tables import read_table
 
 # Published score from which on a document counts as good.
@@ -79,3 +89,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 vectors of highest inner product for every twentieth id, over all vectors."""
     vectors = topk.quantised(read_table(spark, data_dir, "embeddings"))
     return topk.top_k(vectors, vectors.where(F.col("id") % 20 == 0), k=20)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every stored web page."""
+    model = html_text.TreeModel.fit(html_text.layout_examples())
+    return html_text.extract_main_text(read_table(spark, data_dir, "pages"), model, "page_id", "url")
