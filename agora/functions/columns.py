@@ -71,13 +71,20 @@ def vertex_size(vertex_type: Column, degree: Column) -> Column:
 def double_text(x: Column) -> Column:
     """A double as the shortest decimal text, without exponent and without a final ``.0``.
 
-    ``300.0`` gives ``300`` and ``118.25`` gives ``118.25``; values that Spark
-    prints with an exponent are expanded through a decimal.
+    ``300.0`` gives ``300`` and ``118.25`` gives ``118.25``; where Spark prints
+    an exponent, the decimal point is moved within the text.
     """
     text = x.cast("string")
-    expanded = F.regexp_replace(
-        F.regexp_replace(text.try_cast("decimal(38,12)").cast("string"), r"0+$", ""), r"\.$", ""
+    part = lambda group: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", group)
+    exponent = part(4).try_cast("int")
+    decimals = F.regexp_replace(part(3), r"^0$", "")
+    digits = F.concat(part(2), decimals)
+    large = F.concat(
+        F.substring(F.rpad(digits, exponent + 1, "0"), F.lit(1), exponent + 1),
+        F.when(F.length(decimals) > exponent, F.concat(F.lit("."), F.substring(digits, exponent + 2, F.length(digits)))).otherwise(F.lit("")),
     )
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    expanded = F.concat(part(1), F.when(exponent < 0, small).otherwise(large))
     return F.when(text.contains("E"), expanded).otherwise(F.regexp_replace(text, r"\.0$", ""))
 
 

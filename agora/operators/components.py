@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.session import new_work_dir
+from agora.sources.batch_folders import remove_folder
 
 
 class RoundStore:
@@ -42,13 +43,9 @@ class RoundStore:
         df.write.parquet(path)
         self.rotating.append(path)
         if len(self.rotating) > 2:
-            self._remove(self.rotating.pop(0))
+            remove_folder(self.spark, self.rotating.pop(0))
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def _remove(self, path: str) -> None:
-        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
-
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))

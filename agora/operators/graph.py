@@ -68,9 +68,10 @@ def graph_vertices(active: DataFrame) -> DataFrame:
     return vertex_rows(active).distinct()
 
 
-def interaction_edges(active: DataFrame) -> DataFrame:
+def interaction_edges(active: DataFrame, *group: str) -> DataFrame:
     """One user-to-product edge per active event, repeats kept."""
     return active.select(
+        *group,
         F.col("user_id").alias("src"),
         F.col("product_id").alias("dst"),
         F.col("action_type").alias("relationship"),
@@ -78,9 +79,10 @@ def interaction_edges(active: DataFrame) -> DataFrame:
     )
 
 
-def offer_edges(active: DataFrame) -> DataFrame:
+def offer_edges(active: DataFrame, *group: str) -> DataFrame:
     """One seller-to-product offer edge per distinct (seller, product, price)."""
     return active.select(
+        *group,
         F.col("seller_id").alias("src"),
         F.col("product_id").alias("dst"),
         F.lit(S.RELATION_OFFER).alias("relationship"),
@@ -88,9 +90,9 @@ def offer_edges(active: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def graph_edges(active: DataFrame) -> DataFrame:
-    """Interaction and offer edges together, parallel edges kept."""
-    return interaction_edges(active).unionByName(offer_edges(active))
+def graph_edges(active: DataFrame, *group: str) -> DataFrame:
+    """Interaction and offer edges together, parallel edges kept; one graph per value of ``group``."""
+    return interaction_edges(active, *group).unionByName(offer_edges(active, *group))
 
 
 def out_degree(edges: DataFrame) -> DataFrame:
@@ -131,11 +133,12 @@ def _end(id_col: Column, vertex_type: Column, label: Column, d_in: Column, d_out
 VERTEX_ROW, OFFER_ROW = 0, 1
 
 
-def vertex_degrees(active: DataFrame) -> DataFrame:
+def vertex_degrees(active: DataFrame, *group: str) -> DataFrame:
     """Degree centrality of every vertex row: in-, out- and total degree.
 
     A user seen with two cities gives two rows, each with the full degree of
-    the id. A null id matches no edge and gets 0.
+    the id. A null id matches no edge and gets 0. With ``group``, each value
+    of those columns has a graph of its own.
 
     One scan, three shuffles, hash aggregates only. Every event emits its
     buyer (one interaction edge out), its product (one edge in) and its
@@ -149,6 +152,7 @@ def vertex_degrees(active: DataFrame) -> DataFrame:
     """
     seller, product = F.col("seller_id"), F.col("product_id")
     emitted = active.select(
+        *group,
         F.inline(
             F.array(
                 _row(VERTEX_ROW, F.col("user_id"), F.lit(S.TYPE_USER), user_label(F.col("user_city")), 0, 1),
@@ -159,7 +163,7 @@ def vertex_degrees(active: DataFrame) -> DataFrame:
             )
         )
     )
-    first = emitted.groupBy("kind", "id", "type", "label", "product", "price").agg(
+    first = emitted.groupBy(*group, "kind", "id", "type", "label", "product", "price").agg(
         F.sum("d_in").alias("d_in"), F.sum("d_out").alias("d_out")
     )
     no_text = F.lit(None).cast("string")
@@ -170,15 +174,15 @@ def vertex_degrees(active: DataFrame) -> DataFrame:
             _end(F.col("product"), no_text, no_text, F.lit(1), F.lit(0), False),
         ),
     ).otherwise(F.array(_end(F.col("id"), F.col("type"), F.col("label"), F.col("d_in"), F.col("d_out"), True)))
-    own = first.select(F.inline(ends)).groupBy("id", "type", "label", "vertex").agg(
+    own = first.select(*group, F.inline(ends)).groupBy(*group, "id", "type", "label", "vertex").agg(
         F.sum("d_in").alias("own_in"), F.sum("d_out").alias("own_out")
     )
-    by_id = Window.partitionBy("id")
+    by_id = Window.partitionBy(*group, "id")
     matched = F.col("id").isNotNull()
     in_deg = F.when(matched, F.sum("own_in").over(by_id)).otherwise(F.lit(0)).cast("long")
     out_deg = F.when(matched, F.sum("own_out").over(by_id)).otherwise(F.lit(0)).cast("long")
     return (
-        own.select(*VERTEX_COLUMNS, "vertex", in_deg.alias("in_degree"), out_deg.alias("out_degree"))
+        own.select(*group, *VERTEX_COLUMNS, "vertex", in_deg.alias("in_degree"), out_deg.alias("out_degree"))
         .where(F.col("vertex"))
         .drop("vertex")
         .withColumn("degree", F.col("in_degree") + F.col("out_degree"))

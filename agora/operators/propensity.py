@@ -1,16 +1,14 @@
-"""Purchase propensity: which (user, product) pairs end in a purchase.
-
-Each pair of a user and a product is described by how often the user liked
-and wanted it, how often that user buys elsewhere, and how often others buy
-the product; its label is whether the pair holds a purchase. User and
-product rates leave the pair itself out, so a pair's own purchase never
-leaks into its features. A logistic regression (Spark ML, trained with
-distributed L-BFGS) learns the weights; open pairs (liked or wanted, not
-bought) are then scored with their purchase probability.
-
-All features come from two aggregations (per pair, then per user and per
-product over the pair table) and two joins keyed on the user and the
-product, so the work is linear in the events and the model size is fixed.
+"""Purchase propensity: which liked or wanted products a user will go on to buy.
+
+The history is cut at a time. What a user liked and wanted before the cut
+describes an *open* pair of user and product, one not bought yet; whether a
+purchase follows after the cut is its label. So a feature never knows what
+happened later, and a purchase without any interest before it teaches
+nothing. A logistic regression (Spark ML, distributed L-BFGS) learns the
+weights; the pairs open at the end of the history are then scored.
+
+Features come from one aggregate per pair and one per product over the pair
+table, so the work is linear in the events and the model size is fixed.
 """
 
 from __future__ import annotations
@@ -19,71 +17,71 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agora import schema as S
 
-FEATURES = (
-    "log_likes",
-    "log_intents",
-    "liked",
-    "wanted",
-    "user_other_purchase_rate",
-    "product_other_purchase_rate",
-    "log_user_other_pairs",
-    "log_product_other_pairs",
-)
+FEATURES = ("log_likes", "log_intents", "both", "days_since_last", "product_purchase_rate", "log_product_pairs")
+
 
+def interest_pairs(events: DataFrame, until: Column | None = None) -> DataFrame:
+    """Per (user, product) with a like or intent before ``until``: counts, features and ``label``.
 
-def pair_activity(events: DataFrame) -> DataFrame:
-    """Per (user, product): likes, intents and purchases; rows with a null id or unknown action are left out."""
+    ``purchases`` counts purchases before the cut, ``label`` tells whether one
+    follows. Rows with a null id or time or an unknown action are left out.
+    """
     known = events.where(
-        F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("action_type").isin(*S.ACTIONS)
+        F.col("user_id").isNotNull()
+        & F.col("product_id").isNotNull()
+        & F.col("timestamp").isNotNull()
+        & F.col("action_type").isin(*S.ACTIONS)
     )
-    return known.groupBy("user_id", "product_id").agg(
-        F.count_if(F.col("action_type") == S.ACTION_LIKE).alias("likes"),
-        F.count_if(F.col("action_type") == S.ACTION_INTENT).alias("intents"),
-        F.count_if(F.col("action_type") == S.ACTION_PURCHASE).alias("purchases"),
-    )
-
-
-def pair_features(pairs: DataFrame) -> DataFrame:
-    """Model features and label of every pair."""
-    bought = (F.col("purchases") > 0).cast("double")
-    labelled = pairs.withColumn("label", bought)
-    per_user = labelled.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("u_pairs"), F.sum("label").alias("u_bought")
+    until = F.lit(None).cast("timestamp") if until is None else until
+    before = F.coalesce(F.col("timestamp") < until, F.lit(True))
+    action = F.col("action_type")
+    pairs = known.groupBy("user_id", "product_id").agg(
+        F.count_if(before & (action == S.ACTION_LIKE)).alias("likes"),
+        F.count_if(before & (action == S.ACTION_INTENT)).alias("intents"),
+        F.count_if(before & (action == S.ACTION_PURCHASE)).alias("purchases"),
+        F.count_if(~before & (action == S.ACTION_PURCHASE)).alias("later"),
+        F.max(F.when(before, F.col("timestamp"))).alias("last"),
     )
-    per_product = labelled.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("p_pairs"), F.sum("label").alias("p_bought")
+    interested = pairs.where((F.col("likes") > 0) | (F.col("intents") > 0))
+    per_product = interested.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("p_pairs"), F.count_if(F.col("purchases") > 0).alias("p_bought")
     )
-    joined = labelled.join(per_user, on="user_id").join(per_product, on="product_id")
-    u_other = F.col("u_pairs") - 1
-    p_other = F.col("p_pairs") - 1
-    return joined.select(
+    end = F.coalesce(until, F.lit(known.agg(F.max("timestamp")).first()[0]))
+    return interested.join(per_product, on="product_id").select(
         "user_id",
         "product_id",
         "likes",
         "intents",
         "purchases",
-        "label",
+        (F.col("later") > 0).cast("double").alias("label"),
         F.log1p("likes").alias("log_likes"),
         F.log1p("intents").alias("log_intents"),
-        (F.col("likes") > 0).cast("double").alias("liked"),
-        (F.col("intents") > 0).cast("double").alias("wanted"),
-        F.when(u_other > 0, (F.col("u_bought") - F.col("label")) / u_other).otherwise(F.lit(0.0)).alias(
-            "user_other_purchase_rate"
-        ),
-        F.when(p_other > 0, (F.col("p_bought") - F.col("label")) / p_other).otherwise(F.lit(0.0)).alias(
-            "product_other_purchase_rate"
-        ),
-        F.log1p(u_other).alias("log_user_other_pairs"),
-        F.log1p(p_other).alias("log_product_other_pairs"),
+        ((F.col("likes") > 0) & (F.col("intents") > 0)).cast("double").alias("both"),
+        ((F.unix_micros(end) - F.unix_micros("last")) / 86_400e6).alias("days_since_last"),
+        ((F.col("p_bought") + 1) / (F.col("p_pairs") + 20)).alias("product_purchase_rate"),
+        F.log1p("p_pairs").alias("log_product_pairs"),
     )
 
 
-def fit_propensity(features: DataFrame, reg: float = 0.01, max_iter: int = 50) -> PipelineModel:
+def open_pairs(pairs: DataFrame) -> DataFrame:
+    """Pairs that were liked or wanted but not bought before the cut."""
+    return pairs.where(F.col("purchases") == 0)
+
+
+def cut_time(events: DataFrame, share: float = 0.6) -> Column:
+    """The event time that ``share`` of the events lie before."""
+    micros = events.where(F.col("timestamp").isNotNull()).agg(
+        F.percentile_approx(F.unix_micros("timestamp"), share, 1000)
+    ).first()[0]
+    return F.timestamp_micros(F.lit(micros))
+
+
+def fit_propensity(features: DataFrame, reg: float = 0.001, max_iter: int = 50) -> PipelineModel:
     """Logistic regression of the purchase label on the pair features."""
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter)
@@ -92,23 +90,14 @@ def fit_propensity(features: DataFrame, reg: float = 0.01, max_iter: int = 50) -
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Purchase probability of each pair."""
-    scored = model.transform(features)
-    return scored.withColumn("score", vector_to_array("probability").getItem(1))
-
-
-def open_pairs(features: DataFrame) -> DataFrame:
-    """Pairs that were liked or wanted but not bought."""
-    return features.where((F.col("purchases") == 0) & ((F.col("likes") > 0) | (F.col("intents") > 0)))
+    return model.transform(features).withColumn("score", vector_to_array("probability").getItem(1))
 
 
 def purchase_propensity(events: DataFrame) -> DataFrame:
-    """Train on every pair, then score the open pairs: user, product, likes, intents, score."""
-    features = pair_features(pair_activity(events)).persist()
+    """Learn at the cut, then score the pairs open at the end: user, product, likes, intents, score."""
+    learned = open_pairs(interest_pairs(events, cut_time(events))).persist()
     try:
-        model = fit_propensity(features)
-        result = score(model, open_pairs(features)).select(
-            "user_id", "product_id", "likes", "intents", "score"
-        )
-        return result.checkpoint(eager=True)
+        model = fit_propensity(learned)
     finally:
-        features.unpersist()
+        learned.unpersist()
+    return score(model, open_pairs(interest_pairs(events))).select("user_id", "product_id", "likes", "intents", "score")

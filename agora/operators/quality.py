@@ -16,9 +16,9 @@ from agora.functions import canonical_text, interval
 from agora.operators.ordered import exclusive_prefix_max
 
 # Ids: the type prefix followed by ASCII digits only.
-USER_ID_PATTERN = r"^usr_[0-9]+$"
-SELLER_ID_PATTERN = r"^sel_[0-9]+$"
-PRODUCT_ID_PATTERN = r"^prod_[0-9]+$"
+USER_ID_PATTERN = r"^usr_[0-9]+\z"
+SELLER_ID_PATTERN = r"^sel_[0-9]+\z"
+PRODUCT_ID_PATTERN = r"^prod_[0-9]+\z"
 
 
 def _fails(check: Column) -> Column:
@@ -60,14 +60,6 @@ def with_reason(events: DataFrame) -> DataFrame:
     return events.withColumn("reason", invalid_reason())
 
 
-def valid_events(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reason").isNull()).drop("reason")
-
-
-def quarantined_events(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reason").isNotNull())
-
-
 def split_by_validity(events: DataFrame) -> DataFrame:
     """Events with their ``reason`` and a ``table`` column naming their destination.
 

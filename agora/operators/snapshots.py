@@ -38,8 +38,8 @@ def _summary(publications: DataFrame) -> DataFrame:
         "snapshot_id",
         F.col("stats.timestamp").alias("published_at"),
         *[F.col(f"stats.{name}").alias(name) for name in _STAT_FIELDS],
-        F.coalesce(F.size("vertices"), F.lit(0)).cast("long").alias("vertex_count"),
-        F.coalesce(F.size("edges"), F.lit(0)).cast("long").alias("edge_count"),
+        F.coalesce(F.size("vertices.id"), F.lit(0)).cast("long").alias("vertex_count"),
+        F.coalesce(F.size("edges.src"), F.lit(0)).cast("long").alias("edge_count"),
     )
 
 

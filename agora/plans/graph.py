@@ -12,7 +12,7 @@ from agora import schema as S
 from agora.operators import activity, display, graph
 from agora.operators import centrality as cent
 from agora.operators import sketches
-from agora.session import ensure_utc
+from agora.session import ensure_utc, new_work_dir
 from agora.sources.standins import click_stream_events, order_line_events
 from agora.sources.tables import read_interactions, read_table
 
@@ -148,11 +148,19 @@ def connected_components(spark: SparkSession, data_dir: str, horizon: str = H) -
     return cent.connected_components(graph.graph_vertices(active), graph.graph_edges(active))
 
 
+def _degrees_of_written(events: DataFrame, horizon: str) -> DataFrame:
+    """Degrees of the active part of joined events, which are written once and read for time and graph."""
+    path = new_work_dir(events.sparkSession, "joined-events")
+    events.write.parquet(path)
+    written = events.sparkSession.read.schema(events.schema).parquet(path)
+    return graph.vertex_degrees(activity.active_events(written, horizon))
+
+
 def click_stream_graph(spark: SparkSession, data_dir: str, horizon: str = "7 days") -> DataFrame:
     """Degree centrality of the stand-in graph built from the click stream and parts."""
     ensure_utc(spark)
     events = click_stream_events(read_table(spark, data_dir, "events"), read_table(spark, data_dir, "part"))
-    return graph.vertex_degrees(activity.active_events(events, horizon))
+    return _degrees_of_written(events, horizon)
 
 
 def order_line_graph(spark: SparkSession, data_dir: str, horizon: str = "365 days") -> DataFrame:
@@ -161,4 +169,4 @@ def order_line_graph(spark: SparkSession, data_dir: str, horizon: str = "365 day
     events = order_line_events(
         *(read_table(spark, data_dir, t) for t in ("lineitem", "orders", "customer", "nation", "part"))
     )
-    return graph.vertex_degrees(activity.active_events(events, horizon))
+    return _degrees_of_written(events, horizon)

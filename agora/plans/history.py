@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from agora import schema as S
 from agora.operators import activity, history, propensity, quality, sessions, sketches, windows
@@ -99,8 +100,9 @@ def quarantine_invalid_events(spark: SparkSession, data_dir: str, output_dir: st
     events are read once and never cached.
     """
     out = output_dir or new_work_dir(spark, "quarantine")
-    quality.split_by_validity(_events(spark, data_dir)).write.mode("overwrite").partitionBy("table").parquet(out)
-    return spark.read.parquet(f"{out}/table=quarantine")
+    split = quality.split_by_validity(_events(spark, data_dir))
+    split.write.mode("overwrite").partitionBy("table").parquet(out)
+    return spark.read.schema(split.schema).parquet(out).where(F.col("table") == "quarantine").drop("table")
 
 
 def dedupe_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from agora import schema as S
 from agora.operators import activity, publish
 from agora.operators import snapshots as snap
 from agora.session import ensure_utc, new_work_dir
+from agora.sources.batch_folders import latest_complete_batch
 from agora.sources.snapshot_store import read_snapshot
 from agora.sources.tables import read_interactions, read_publications
 
@@ -49,17 +50,20 @@ def validate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_current_graph(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Apply all publications to a maintained current-graph table and return the table.
+    """Apply the stored publications to a maintained current-graph table and return the table.
 
-    The table starts empty; each application of publications writes a new
-    version folder, since a table cannot be overwritten while it is read.
+    ``table_dir`` holds the table as numbered versions: the newest complete
+    one is read, merged with the publications and written as the next. A new
+    folder starts with an empty table.
     """
     root = table_dir or new_work_dir(spark, "current-graph")
+    version = latest_complete_batch(spark, root, 2**62)
     current = snap.empty_current_graph(spark)
-    merged = snap.merge_publications(current, read_publications(spark, data_dir))
-    path = f"{root}/version=1"
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("source", "id", "type", "label", "degree")
+    if version is not None:
+        current = spark.read.schema(current.schema).parquet(f"{root}/batch_id={version}")
+    path = f"{root}/batch_id={0 if version is None else version + 1}"
+    snap.merge_publications(current, read_publications(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.schema(current.schema).parquet(path).select("source", "id", "type", "label", "degree")
 
 
 def publish_graph_snapshot(

@@ -41,3 +41,9 @@ def latest_complete_batch(spark: SparkSession, root: str, batch_id: int) -> int
         if number < batch_id and complete(number):
             return number
     return None
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling run wrote itself."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)

@@ -40,13 +40,19 @@ def _typed_fields(doc_col: str = "_doc") -> list[Column]:
     def as_text(name: str) -> Column:
         return F.expr(f"try_variant_get(`{doc_col}`, '$.{name}', 'string')")
 
+    def number_text(name: str) -> Column:
+        """A number as the line writes it: among the numbers behind that key, the one with the parsed value."""
+        written = F.regexp_extract_all("line", F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+        parsed = F.expr(f"try_variant_get(`{doc_col}`, '$.{name}', 'double')")
+        return F.coalesce(F.get(F.filter(written, lambda text: text.try_cast("double") == parsed), F.lit(0)), as_text(name))
+
     fields: list[Column] = []
     ts_text = F.when(vtype("timestamp") == F.lit("STRING"), as_text("timestamp"))
     ts = F.when(ts_text.rlike(ISO_INSTANT), ts_text.try_cast("timestamp"))
     fields.append(ts.alias("timestamp"))
     for name in _STRING_FIELDS:
         t = vtype(name)
-        value = F.when((t == F.lit("STRING")) | t.rlike(_NUMERIC_TYPES), as_text(name))
+        value = F.when(t == F.lit("STRING"), as_text(name)).when(t.rlike(_NUMERIC_TYPES), number_text(name))
         fields.append(value.alias(name))
     price = F.when(
         vtype("price").rlike(_NUMERIC_TYPES),
@@ -63,17 +69,26 @@ def is_blank(line: Column) -> Column:
     return F.coalesce(line.rlike(r"^\s*$"), F.lit(True))
 
 
+def is_one_object(line: Column) -> Column:
+    """True for a line that is one JSON object and nothing else.
+
+    The parser stops behind the first value of a text, so the line is parsed
+    inside an array and inside an object: text behind the first value breaks
+    at least one of the two.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).try_cast("array<variant>")
+    in_object = F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit("}")))
+    return line.rlike(r"^\s*\{") & (F.size(in_array) == 1) & in_object.isNotNull()
+
+
 def parse_event_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Typed events from raw landed lines.
 
     ``lines`` has a ``line`` column plus the columns named in ``keep``, which
     are copied in front of the eight event fields. Blank lines give no row.
     """
-    # A line that parses and starts with "{" is one JSON object; anything
-    # else (arrays, scalars, truncated text) keeps a null document.
     parsed = lines.where(~is_blank(F.col("line"))).select(
-        *keep,
-        F.when(F.col("line").rlike(r"^\s*\{"), F.try_parse_json(F.col("line"))).alias("_doc"),
+        *keep, "line", F.when(is_one_object(F.col("line")), F.try_parse_json(F.col("line"))).alias("_doc")
     )
     return parsed.select(*keep, *_typed_fields("_doc"))
 

@@ -2,73 +2,78 @@
 
 Layout below a root folder::
 
-    <root>/vertices/batch_id=<n>/   vertex rows with degrees
-    <root>/edges/batch_id=<n>/      edge rows
-    <root>/stats/batch_id=<n>/      one KPI row, written last
+    <root>/vertices/batch_id=<n>/attempt=<a>/   vertex rows with degrees
+    <root>/edges/batch_id=<n>/attempt=<a>/      edge rows
+    <root>/stats/batch_id=<n>/attempt=<a>/      KPI rows, written last
 
 Every part is written by the executors; nothing passes through the driver.
-A batch counts as published once its stats exist, so readers pick the batch
-id from ``stats`` and never see half a snapshot. Publishing a batch id again
-overwrites its three folders, which makes a replayed micro-batch idempotent.
-A failed write raises, so a streaming batch fails and is retried on restart.
+Each publication of a batch id is a new attempt in folders of its own, and an
+attempt exists for readers once its stats are complete. So a replay never
+touches what is being read: until it is finished, readers keep getting the
+whole earlier attempt, and afterwards the whole new one. A failed write
+raises, so a streaming batch fails and is retried on restart.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from agora import schema as S
-from agora.sources.batch_folders import latest_complete_batch
 
-PARTS = ("vertices", "edges", "stats")
+# The parts of a snapshot in the order in which they are written.
+SCHEMAS = {"vertices": S.VERTEX_DEGREE_SCHEMA, "edges": S.EDGE_SCHEMA, "stats": S.STATS_SCHEMA}
 
 
-def _part_path(root: str, part: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{part}/batch_id={int(batch_id)}"
+def _part_path(root: str, part: str, batch_id: int, attempt: str) -> str:
+    return f"{root.rstrip('/')}/{part}/batch_id={int(batch_id)}/attempt={attempt}"
 
 
-def write_snapshot(
-    root: str, batch_id: int, vertices: DataFrame, edges: DataFrame, stats: DataFrame
-) -> None:
+def write_snapshot(root: str, batch_id: int, vertices: DataFrame, edges: DataFrame, stats: DataFrame) -> None:
     """Publish one snapshot under ``batch_id``: vertices, then edges, then stats."""
-    vertices.write.mode("overwrite").parquet(_part_path(root, "vertices", batch_id))
-    edges.write.mode("overwrite").parquet(_part_path(root, "edges", batch_id))
-    stats.coalesce(1).write.mode("overwrite").parquet(_part_path(root, "stats", batch_id))
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"  # names sort by time
+    for part, table in zip(SCHEMAS, (vertices, edges, stats), strict=True):
+        table.write.parquet(_part_path(root, part, batch_id, attempt))
+
 
+def complete_attempts(spark: SparkSession, root: str) -> dict[int, str]:
+    """The newest complete attempt of every published batch id, from folder names alone."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_part_path(root, "stats", 0, "*/_SUCCESS").replace("=0/", "=*/"))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    folders = [status.getPath().getParent() for status in found]
+    names = sorted((f.getParent().getName().split("=")[1], f.getName().split("=")[1]) for f in folders)
+    return {int(batch_id): attempt for batch_id, attempt in names}
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
 
+def read_published(spark: SparkSession, root: str, part: str, *group: str) -> DataFrame:
+    """One part of all published batches, with their batch id and the text columns ``group``."""
+    fields = [StructField(name, StringType()) for name in group] + SCHEMAS[part].fields + [StructField("batch_id", LongType())]
+    paths = [_part_path(root, part, batch_id, attempt) for batch_id, attempt in complete_attempts(spark, root).items()]
+    if not paths:
+        return spark.createDataFrame([], StructType(fields))
+    return spark.read.schema(StructType(fields)).option("basePath", f"{root.rstrip('/')}/{part}").parquet(*paths)
 
-def published_stats(spark: SparkSession, root: str) -> DataFrame:
-    """All complete publications' stats rows, with their batch id."""
-    path = f"{root.rstrip('/')}/stats"
-    schema = StructType(S.STATS_SCHEMA.fields + [StructField("batch_id", LongType(), True)])
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+
+def published_stats(spark: SparkSession, root: str, *group: str) -> DataFrame:
+    """Stats rows of all published batches with their batch id."""
+    return read_published(spark, root, "stats", *group)
 
 
 def read_snapshot(spark: SparkSession, root: str, batch_id: int) -> dict[str, DataFrame]:
     """The three tables of one published batch."""
+    attempt = complete_attempts(spark, root)[batch_id]
     return {
-        "vertices": spark.read.schema(S.VERTEX_DEGREE_SCHEMA).parquet(_part_path(root, "vertices", batch_id)),
-        "edges": spark.read.schema(S.EDGE_SCHEMA).parquet(_part_path(root, "edges", batch_id)),
-        "stats": spark.read.schema(S.STATS_SCHEMA).parquet(_part_path(root, "stats", batch_id)),
+        part: spark.read.schema(schema).parquet(_part_path(root, part, batch_id, attempt))
+        for part, schema in SCHEMAS.items()
     }
 
 
 def latest_batch_id(spark: SparkSession, root: str) -> int | None:
-    """The greatest batch id with complete stats, or None.
-
-    Found from the names of the stats folders (newest first), without
-    reading the stats of every published batch.
-    """
-    return latest_complete_batch(spark, f"{root.rstrip('/')}/stats", 2**62)
+    """The greatest batch id with a complete publication, or None."""
+    return max(complete_attempts(spark, root), default=None)
 
 
 def empty_snapshot(spark: SparkSession) -> dict[str, DataFrame]:

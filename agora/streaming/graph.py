@@ -4,10 +4,9 @@ Two scopes:
 
 * **per file** (:class:`BatchGraphPublisher`): each arriving file is its own
   graph, made of that file's rows within the horizon of its newest event.
-  One micro-batch may carry many files; their KPIs are computed in one job
-  grouped by file, and the micro-batch publishes the snapshot of its newest
-  file with timed rows, which is what processing the files one by one
-  would leave in place. Nothing carries over between files.
+  One micro-batch may carry many files; the graphs of all of them are
+  computed grouped by file and published together. Nothing carries over
+  between files.
 * **rolling** (:class:`RollingGraphPublisher`): the graph of the last horizon
   across micro-batches. Each micro-batch reads the active rows kept by the
   latest earlier batch, adds its own rows, keeps those within the horizon
@@ -15,9 +14,8 @@ Two scopes:
   snapshot. Reading only earlier batches' state makes a replayed batch
   produce the same result, and the kept rows never exceed one horizon.
 
-Every write is keyed by the micro-batch id and overwrites, so a batch that
-is replayed after a failure rewrites the same output; a failed write raises
-and fails the batch.
+Every write is keyed by the micro-batch id, so a batch that is replayed after
+a failure replaces its own output; a failed write raises and fails the batch.
 """
 
 from __future__ import annotations
@@ -26,17 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora import schema as S
-from agora.functions import interval
+from agora.functions import interval, snapshot_time
 from agora.operators import activity
-from agora.operators.graph import graph_stats
+from agora.operators.graph import graph_edges, graph_stats, vertex_degrees
 from agora.operators.publish import STAT_COLUMNS, publish_active_graph
 from agora.session import ensure_utc
-from agora.sources.batch_folders import latest_complete_batch
-
-FILE_KPI_SCHEMA = (
-    "file_name string, total_active_interactions bigint, active_users_count bigint, "
-    "active_sellers_count bigint, active_products_count bigint"
-)
+from agora.sources.batch_folders import latest_complete_batch, remove_folder
+from agora.sources.snapshot_store import published_stats, read_published, write_snapshot
 
 
 def per_file_active(events: DataFrame, horizon: str = S.DEFAULT_HORIZON, file_col: str = "file_name") -> DataFrame:
@@ -59,7 +53,12 @@ def _overwrite(df: DataFrame, path: str) -> None:
 
 
 class BatchGraphPublisher:
-    """``foreachBatch`` function publishing per-file graphs and their KPIs."""
+    """``foreachBatch`` function publishing the graph and KPIs of every arriving file.
+
+    The vertices, edges and stats of all files of a micro-batch are written
+    together, each row with its file, so the number of jobs does not depend
+    on the number of files.
+    """
 
     def __init__(self, root: str, horizon: str = S.DEFAULT_HORIZON, file_col: str = "file_name"):
         self.root = root.rstrip("/")
@@ -70,44 +69,37 @@ class BatchGraphPublisher:
     def snapshot_root(self) -> str:
         return f"{self.root}/snapshots"
 
-    @property
-    def kpi_path(self) -> str:
-        return f"{self.root}/file_kpis"
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         ensure_utc(batch.sparkSession)
-        rows = batch.persist()
+        active = per_file_active(batch, self.horizon, self.file_col).persist()
         try:
-            # The newest file with a timed row and, as the struct's second
-            # field, the latest time within that file: one job.
-            newest = (
-                rows.where(F.col("timestamp").isNotNull())
-                .agg(F.max(F.struct(F.col(self.file_col), F.unix_micros("timestamp"))).alias("n"))
-                .first()["n"]
-            )
-            if newest is None:
+            if active.isEmpty():
                 return  # no timed row: keep the previous snapshot
-            last_file, latest = newest
-            _overwrite(per_file_kpis(rows, self.horizon, self.file_col), f"{self.kpi_path}/batch_id={batch_id}")
-            file_rows = rows.where(F.col(self.file_col) == F.lit(last_file))
-            bound = activity.time_literal(latest) - interval(self.horizon)
-            publish_active_graph(file_rows.where(F.col("timestamp") >= bound), self.snapshot_root, batch_id)
+            stats = graph_stats(active, self.file_col).select(
+                self.file_col, snapshot_time().alias("timestamp"), *STAT_COLUMNS
+            )
+            write_snapshot(
+                self.snapshot_root, batch_id,
+                vertex_degrees(active, self.file_col), graph_edges(active, self.file_col), stats,
+            )
         finally:
-            rows.unpersist()
+            active.unpersist()
+
+    def _newest_batches(self, spark: SparkSession) -> DataFrame:
+        """Per published file, its row of KPIs; a file delivered again keeps its latest batch's."""
+        newest = F.max(F.struct("batch_id", *STAT_COLUMNS)).alias("k")
+        return published_stats(spark, self.snapshot_root, self.file_col).groupBy(self.file_col).agg(newest)
 
     def kpis(self, spark: SparkSession) -> DataFrame:
-        """Per-file KPI rows published so far; a file delivered again keeps its latest batch's row."""
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.kpi_path)
-        if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-            return spark.createDataFrame([], FILE_KPI_SCHEMA)
-        latest = F.max(F.struct("batch_id", *STAT_COLUMNS)).alias("k")
-        return (
-            spark.read.parquet(self.kpi_path)
-            .groupBy(self.file_col)
-            .agg(latest)
-            .select(self.file_col, *[F.col(f"k.{c}").alias(c) for c in STAT_COLUMNS])
-        )
+        """KPI rows of all files published so far."""
+        return self._newest_batches(spark).select(self.file_col, *[F.col(f"k.{c}").alias(c) for c in STAT_COLUMNS])
+
+    def vertices(self, spark: SparkSession) -> DataFrame:
+        """Vertices with degrees of all files published so far."""
+        newest = self._newest_batches(spark).select(self.file_col, "k.batch_id")
+        return read_published(spark, self.snapshot_root, "vertices", self.file_col).join(
+            newest, on=[self.file_col, "batch_id"], how="left_semi"
+        ).drop("batch_id")
 
 
 class RollingGraphPublisher:
@@ -116,6 +108,7 @@ class RollingGraphPublisher:
     def __init__(self, root: str, horizon: str = S.DEFAULT_HORIZON):
         self.root = root.rstrip("/")
         self.horizon = horizon
+        self.kept: list[str] = []
 
     @property
     def snapshot_root(self) -> str:
@@ -142,6 +135,10 @@ class RollingGraphPublisher:
         state_path = f"{self.state_root}/batch_id={batch_id}"
         bound = activity.time_literal(newest) - interval(self.horizon)
         _overwrite(rows.where(F.col("timestamp") >= bound), state_path)
+        # A replay reads the state before it; older folders of this run have no reader left.
+        self.kept.append(state_path)
+        if len(self.kept) > 2:
+            remove_folder(spark, self.kept.pop(0))
         if newest is None:
             return  # nothing timed yet: keep the previous snapshot
         publish_active_graph(spark.read.parquet(state_path), self.snapshot_root, batch_id)

@@ -1,48 +1,51 @@
 """Continuous ingestion of landed raw lines into the typed events table.
 
-Raw lines stream in from landed files, repeated physical lines (a file
-delivered twice) are dropped by a streaming de-duplication on the landing
-file, line number and a SHA-256 digest of the text (the state holds the
-digest, not the line), each line is parsed with the same rules as the
-batch ingestion, and the typed rows are appended to a Parquet table by the
-file sink. The checkpoint and the sink's own log make the output
-exactly-once across restarts, whatever the grouping of files into
-micro-batches.
+A landed file can be delivered twice. What is remembered of the past is the
+names of the finished files, not their lines: a micro-batch drops the rows of
+files that an earlier one finished, removes repeated physical lines among its
+own, parses the rest with the rules of the batch ingestion and writes it under
+its batch id. A replayed micro-batch overwrites its own folders and looks only
+at earlier ones, so the output is exactly-once, whatever the grouping of files
+into micro-batches. A file must land whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from agora.sources.json_events import parse_event_lines
-from agora.streaming.counts import start_with_state_partitions
+from agora import schema as S
+from agora.sources.batch_folders import latest_complete_batch
+from agora.sources.json_events import ingest_event_lines
 
 
-def typed_line_stream(lines: DataFrame) -> DataFrame:
-    """Distinct landed lines parsed into typed events (a streaming DataFrame)."""
-    distinct = lines.withColumn("_digest", F.sha2(F.col("line"), 256)).dropDuplicates(
-        ["file_name", "line_no", "_digest"]
-    )
-    return parse_event_lines(distinct.drop("_digest"))
+class LineIngester:
+    """``foreachBatch`` function that appends typed events below ``root``."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        finished = f"{self.root}/finished-files"
+        fresh = batch
+        if latest_complete_batch(spark, finished, batch_id) is not None:
+            earlier = spark.read.schema("file_name string, batch_id long").parquet(finished)
+            seen = earlier.where(F.col("batch_id") < batch_id).select("file_name").distinct()
+            fresh = batch.join(seen, on="file_name", how="left_anti")
+        ingest_event_lines(fresh).write.mode("overwrite").parquet(f"{self.root}/events/batch_id={batch_id}")
+        names = batch.select("file_name").distinct()
+        names.write.mode("overwrite").parquet(f"{finished}/batch_id={batch_id}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The typed events of all micro-batches."""
+        return spark.read.schema(S.INGESTED_SCHEMA).parquet(f"{self.root}/events")
 
 
 def start_ingest(
-    lines: DataFrame,
-    table_path: str,
-    checkpoint: str,
-    available_now: bool = False,
-    state_partitions: int | None = None,
+    lines: DataFrame, ingester: LineIngester, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Append typed events parsed from a stream of landed lines to a Parquet table."""
-    writer = (
-        typed_line_stream(lines)
-        .writeStream.format("parquet")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return start_with_state_partitions(writer, lines.sparkSession, state_partitions)
+    """Run an ingester on every micro-batch of a stream of landed lines."""
+    writer = lines.writeStream.foreachBatch(ingester).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,10 +40,11 @@ class LivePipeline:
             self.stop()
 
     def await_both(self) -> None:
-        """Wait for both queries (bounded triggers), then stop both."""
+        """Wait for both queries on bounded input; as soon as one fails, stop the other."""
+        queries = (self.counts, self.graph)
         try:
-            self.counts.awaitTermination()
-            self.graph.awaitTermination()
+            while any(q.isActive for q in queries) and not any(q.exception() for q in queries):
+                time.sleep(0.2)
         finally:
             self.stop()
 

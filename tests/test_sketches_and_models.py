@@ -33,16 +33,17 @@ def test_approx_reach_within_five_percent(spark, data_root):
     assert joined.count() == exact.count() and bad.count() == 0
 
 
-def test_propensity_beats_chance_on_held_out_pairs(spark, data_root):
+def test_propensity_beats_chance_on_pairs_with_interest(spark, data_root):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    events = read_interactions(spark, os.path.join(data_root, "sf0.01"))
-    features = propensity.pair_features(propensity.pair_activity(events))
-    train, test = features.randomSplit([0.7, 0.3], seed=11)
-    model = propensity.fit_propensity(train)
-    scored = propensity.score(model, test)
+    events = read_interactions(spark, os.path.join(data_root, "sf0.1"))
+    pairs = propensity.open_pairs(propensity.interest_pairs(events, propensity.cut_time(events)))
+    train, test = pairs.randomSplit([0.7, 0.3], seed=11)
+    scored = propensity.score(propensity.fit_propensity(train), test)
     auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(scored)
-    assert auc > 0.6
+    assert auc > 0.55
     out = propensity.purchase_propensity(events)
     assert out.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
-    assert out.count() == propensity.open_pairs(features).count()
+    both = (F.col("likes") > 0) & (F.col("intents") > 0)
+    means = {r[0]: r[1] for r in out.groupBy(both.alias("both")).agg(F.avg("score")).collect()}
+    assert means[True] > means[False]
