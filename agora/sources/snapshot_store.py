@@ -54,7 +54,8 @@ def read_published(spark: SparkSession, root: str, part: str, *group: str) -> Da
     paths = [_part_path(root, part, batch_id, attempt) for batch_id, attempt in complete_attempts(spark, root).items()]
     if not paths:
         return spark.createDataFrame([], StructType(fields))
-    return spark.read.schema(StructType(fields)).option("basePath", f"{root.rstrip('/')}/{part}").parquet(*paths)
+    found = spark.read.schema(StructType(fields)).option("basePath", f"{root.rstrip('/')}/{part}").parquet(*paths)
+    return found.select(*[field.name for field in fields])
 
 
 def published_stats(spark: SparkSession, root: str, *group: str) -> DataFrame:

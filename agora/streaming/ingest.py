@@ -40,7 +40,7 @@ class LineIngester:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The typed events of all micro-batches."""
-        return spark.read.schema(S.INGESTED_SCHEMA).parquet(f"{self.root}/events")
+        return spark.read.schema(S.INGESTED_SCHEMA).parquet(f"{self.root}/events").select(*S.INGESTED_SCHEMA.names)
 
 
 def start_ingest(
