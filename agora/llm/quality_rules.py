@@ -8,9 +8,9 @@ in its first document. A document of which too little is left is *depleted*
 and rejected.
 
 Copies of one article carry the same lines without these being boilerplate.
-So documents are counted by *family*, the smallest line hash of a document,
-which copies share: a line is boilerplate when many families carry it and
-those families are at least half of its documents.
+So documents are counted by *family*, the smallest hash among a document's
+other lines, which copies share: a line is boilerplate when many families carry
+it and those families are at least half of its documents.
 
 Words are runs of characters other than the ASCII blanks. Defined results: a
 null or empty text has no words and fails the base rules; repeated rows are
@@ -118,9 +118,12 @@ def judge(
     lines = table.select(
         "_row",
         F.coalesce("_host", F.lit("")).alias("_host"),
-        F.array_min("_lines").alias("family"),
+        F.slice(F.sort_array("_lines"), 1, 2).alias("_least"),
         F.explode(F.arrays_zip(F.col("_lines").alias("line"), F.col("_line_words").alias("words"))).alias("at"),
-    ).select("_row", "_host", "family", "at.line", "at.words")
+    ).select("_row", "_host", "at.line", "at.words", "_least")
+    least, next_least = F.get("_least", F.lit(0)), F.get("_least", F.lit(1))
+    family = F.when(F.col("line") == least, F.coalesce(next_least, least)).otherwise(least)
+    lines = lines.select("_row", "_host", "line", "words", family.alias("family"))
     by_family = lines.groupBy("_host", "line", "family").agg(F.count(F.lit(1)).alias("n"), F.min("_row").alias("first"))
     common = (
         by_family.groupBy("_host", "line")
