@@ -116,3 +116,23 @@ def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase probability of each liked or wanted, not yet bought, (user, product) pair."""
     work_root(spark)
     return propensity.purchase_propensity(_events(spark, data_dir))
+
+
+def repeat_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who bought a product at least twice, and the time between first and last purchase."""
+    return history.repeat_purchases(_events(spark, data_dir))
+
+
+def seller_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's share of purchases and purchase value per UTC day and product category."""
+    return history.seller_share_daily(_events(spark, data_dir))
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each week's new users who are active again in every later week."""
+    return history.retention_cohorts(_events(spark, data_dir))
+
+
+def intent_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every intent to buy, whether a like came before and when the purchase followed."""
+    return history.intent_outcomes(_events(spark, data_dir))

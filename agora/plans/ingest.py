@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from agora import schema as S
+from agora.operators.quality import with_reason
 from agora.session import ensure_utc, new_work_dir
-from agora.sources.json_events import ingest_event_lines
+from agora.sources.json_events import ingest_event_lines, is_blank, landed_lines, parse_event_lines
 from agora.sources.tables import read_event_lines
 
 
@@ -15,3 +18,43 @@ def ingest_event_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     out = output_dir or new_work_dir(spark, "events")
     ingest_event_lines(read_event_lines(spark, data_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def archive_landed_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn landed files into an event archive by day, and account for every line per file.
+
+    Below ``output_dir``, ``archive`` holds each distinct valid event once,
+    partitioned by its UTC day, with the first file that carried it, and
+    ``quarantine`` the invalid lines with their text and first failing check.
+    Events of a day are gathered before they are written, so the archive does
+    not keep one file per landed file; adaptive execution splits large days.
+    """
+    ensure_utc(spark)
+    out = output_dir or new_work_dir(spark, "event-archive")
+    lines = landed_lines(read_event_lines(spark, data_dir))
+    checked_dir = new_work_dir(spark, "checked-lines")
+    named = lines.withColumn("text", F.col("line"))
+    with_reason(parse_event_lines(named, keep=("file_name", "line_no", "text"))).write.parquet(checked_dir)
+    checked = spark.read.parquet(checked_dir)
+    valid = checked.where(F.col("reason").isNull())
+    invalid = checked.where(F.col("reason").isNotNull())
+    invalid.select("file_name", "line_no", F.col("text").alias("line"), "reason").write.mode("overwrite").parquet(f"{out}/quarantine")
+    first = valid.groupBy(*S.EVENT_FIELDS).agg(F.min("file_name").alias("file_name"))
+    by_day = first.withColumn("day", F.to_date("timestamp")).hint("rebalance", "day")
+    by_day.write.mode("overwrite").partitionBy("day").parquet(f"{out}/archive")
+    archived = spark.read.parquet(f"{out}/archive").groupBy("file_name").agg(F.count(F.lit(1)).alias("archived_lines"))
+    fates = checked.groupBy("file_name").agg(
+        F.count("reason").alias("invalid_lines"), F.count_if(F.col("reason").isNull()).alias("valid_lines")
+    )
+    totals = lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(is_blank(F.col("line"))).alias("blank_lines")
+    )
+    known = lambda name: F.coalesce(F.col(name), F.lit(0))
+    return totals.join(fates, on="file_name", how="left").join(archived, on="file_name", how="left").select(
+        "file_name",
+        "lines",
+        "blank_lines",
+        known("invalid_lines").alias("invalid_lines"),
+        (known("valid_lines") - known("archived_lines")).alias("repeated_lines"),
+        known("archived_lines").alias("archived_lines"),
+    )

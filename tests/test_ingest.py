@@ -100,3 +100,26 @@ def test_ingest_matches_plain_python_parse(spark, data_root):
         got = sorted((tuple(r) for r in ingest_event_lines(raw).collect()), key=repr)
         assert len(got) == len(expected)
         assert got == expected
+
+
+def test_the_archive_accounts_for_every_line(spark, data_root):
+    import os
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from agora import schema as S
+    from agora.operators.quality import with_reason
+    from agora.plans.ingest import archive_landed_events, ingest_event_files
+
+    for name in ("sf0.01", "odd"):
+        folder, out = os.path.join(data_root, name), tempfile.mkdtemp(prefix="agora-archive-")
+        report = archive_landed_events(spark, folder, out).cache()
+        total = report.agg(*[F.sum(c).alias(c) for c in report.columns[1:]]).first()
+        assert total.lines == total.blank_lines + total.invalid_lines + total.repeated_lines + total.archived_lines
+        valid = with_reason(ingest_event_files(spark, folder)).where("reason is null")
+        assert total.archived_lines == valid.select(*S.EVENT_FIELDS).distinct().count()
+        assert total.invalid_lines == spark.read.parquet(f"{out}/quarantine").count()
+        assert report.where("repeated_lines < 0").count() == 0
+        again = archive_landed_events(spark, folder, out)
+        assert sorted(map(tuple, again.collect())) == sorted(map(tuple, report.collect()))
