@@ -56,3 +56,24 @@ def exclusive_prefix_max(
     carry = per_range.select("_range", *group, F.max("_range_max").over(before).alias("_carry"))
     joined = local.join(carry, on=["_range", *group], how="left")
     return joined.withColumn(out, F.greatest("_local", "_carry")).drop("_value", "_range", "_local", "_carry")
+
+
+def global_place(
+    df: DataFrame, order: list[Column], out: str, group: list[str], partitions: int | None = None
+) -> DataFrame:
+    """Add ``out`` = place of the row within its group, from 1, in ``order``.
+
+    ``order`` must be unique within a group. A group may be larger than a task.
+    """
+    work_root(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(_partitions(df, partitions), *group, *order)
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range", *group).orderBy(*order)))
+    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy("_range", *group).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = sizes.select("_range", *group, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_earlier"))
+    placed = local.join(earlier, on=["_range", *group]).withColumn(out, F.col("_local") + F.col("_earlier"))
+    return placed.drop("_range", "_local", "_earlier")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora import schema as S
-from agora.operators import activity, history, propensity, quality, sessions, sketches, windows
+from agora.operators import activity, history, propensity, quality, recommend, sessions, sketches, windows
 from agora.session import ensure_utc, new_work_dir, work_root
 from agora.sources.tables import read_interactions
 
@@ -136,3 +136,8 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def intent_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every intent to buy, whether a like came before and when the purchase followed."""
     return history.intent_outcomes(_events(spark, data_dir))
+
+
+def recommend_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` products each user is most likely to turn to next, none touched before."""
+    return recommend.recommend_products(_events(spark, data_dir), k)
