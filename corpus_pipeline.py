@@ -22,9 +22,13 @@ from agora.llm import jobs, packing, quality_ranking, quality_rules, simhash, to
 from agora.llm.storage import stored
 
 
-def _placed(docs: DataFrame) -> DataFrame:
-    """Documents with the place of each row in the stored files, which tells repeated ids apart."""
-    return docs.withColumn("_at", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+def _placed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Documents with the place of each row in the stored files, which tells repeated ids apart, and its column."""
+    name = "_at"
+    while name in map(str.lower, docs.columns):
+        name = f"_{name}"
+    stored_at = docs.metadataColumn("_metadata")
+    return docs.withColumn(name, F.xxhash64(stored_at["file_path"], stored_at["row_index"])), name
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,17 +39,17 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def quality_rules_filter(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the text rules and are not made of boilerplate lines."""
-    rows = _placed(docs)
-    rejected = quality_rules.judge(rows, key="_at").where(~F.col("kept")).select("_at").distinct()
-    return rows.join(rejected, on="_at", how="left_anti").drop("_at")
+    rows, at = _placed(docs)
+    rejected = quality_rules.judge(rows, key=at).where(~F.col("kept")).select(at).distinct()
+    return rows.join(rejected, on=at, how="left_anti").drop(at)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each near-duplicate group."""
-    rows = _placed(docs)
-    groups = simhash.near_duplicate_groups(rows, key="_at")
-    dropped = groups.where(F.col("_at") != F.col("component_id")).select("_at").distinct()
-    return rows.join(dropped, on="_at", how="left_anti").drop("_at")
+    rows, at = _placed(docs)
+    groups = simhash.near_duplicate_groups(rows, key=at)
+    dropped = groups.where(F.col(at) != F.col("component_id")).select(at).distinct()
+    return rows.join(dropped, on=at, how="left_anti").drop(at)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
