@@ -7,10 +7,8 @@ counted per host, and a line above the limit counts as removed everywhere but
 in its first document. A document of which too little is left is *depleted*
 and rejected.
 
-Copies of one article carry the same lines without these being boilerplate.
-So documents are counted by *family*, the smallest hash among a document's
-other lines, which copies share: a line is boilerplate when many families carry
-it and those families are at least half of its documents.
+Exact copies of one article carry the same lines without these being
+boilerplate. So documents of a host with equal sets of lines count as one.
 
 Words are runs of characters other than the ASCII blanks. Defined results: a
 null or empty text has no words and fails the base rules; repeated rows are
@@ -111,24 +109,21 @@ def judge(
     ``base_failed`` marks fewer than ``min_words`` words or more than the
     share ``max_repeated`` of words in repeated windows. ``kept`` also needs
     the share ``min_left`` of words to stand outside lines that more than
-    ``max_documents`` families of one host carry. ``removed_words`` is the
-    number of words in such lines.
+    ``max_documents`` distinct documents of one host carry. ``removed_words``
+    is the number of words in such lines.
     """
     table = stored(measured(documents, host, key, text), "measured-documents")
     lines = table.select(
         "_row",
         F.coalesce("_host", F.lit("")).alias("_host"),
-        F.slice(F.sort_array("_lines"), 1, 2).alias("_least"),
+        F.xxhash64(F.sort_array("_lines")).alias("content"),
         F.explode(F.arrays_zip(F.col("_lines").alias("line"), F.col("_line_words").alias("words"))).alias("at"),
-    ).select("_row", "_host", "at.line", "at.words", "_least")
-    least, next_least = F.get("_least", F.lit(0)), F.get("_least", F.lit(1))
-    family = F.when(F.col("line") == least, F.coalesce(next_least, least)).otherwise(least)
-    lines = lines.select("_row", "_host", "line", "words", family.alias("family"))
-    by_family = lines.groupBy("_host", "line", "family").agg(F.count(F.lit(1)).alias("n"), F.min("_row").alias("first"))
+    ).select("_row", "_host", "at.line", "at.words", "content")
+    distinct = lines.groupBy("_host", "line", "content").agg(F.min("_row").alias("first"))
     common = (
-        by_family.groupBy("_host", "line")
-        .agg(F.count(F.lit(1)).alias("families"), F.sum("n").alias("documents"), F.min("first").alias("first"))
-        .where((F.col("families") > max_documents) & (2 * F.col("families") >= F.col("documents")))
+        distinct.groupBy("_host", "line")
+        .agg(F.count(F.lit(1)).alias("documents"), F.min("first").alias("first"))
+        .where(F.col("documents") > max_documents)
         .select("_host", "line", "first")
     )
     removed = (

@@ -170,6 +170,16 @@ def test_boilerplate_documents_are_rejected_and_copies_are_not(spark):
     assert len([n for n in kept if n < 100]) == 1  # the first carrier keeps the line
 
 
+@pytest.mark.parametrize("shared", [1, 2, 5, 10])
+def test_every_line_that_pages_share_is_removed(spark, shared):
+    rng = random.Random(shared)
+    menu = [_words(rng, 60 // shared) for _ in range(shared)]
+    rows = [(n, "\n".join([*menu, _words(rng, 5)]), "s") for n in range(60)]
+    found = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert [r.removed_words for r in sorted(found, key=lambda r: r.doc_id)] == [0] + [60] * 59
+    assert [r.doc_id for r in found if r.kept] == [0]
+
+
 def test_quality_ranking_orders_held_out_documents(spark, nothing):
     rng = random.Random(4)
     clean = lambda: ". ".join(_words(rng, rng.randint(5, 15)).capitalize() for _ in range(rng.randint(2, 9)))
