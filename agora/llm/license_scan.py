@@ -45,7 +45,30 @@ class Template:
     key_phrase: str
 
 
-# Opening or most characteristic sentence of common licences.
+# Names by which short notices ("Licensed under the ...") call a licence. One without a version has a label of its own.
+NAMES = (
+    ("apache-2.0", "apache license version 2 0"),
+    ("apache-2.0", "apache license v2 0"),
+    ("apache-2.0", "apache license 2 0"),
+    ("apache-2.0", "apache 2 0 license"),
+    ("apache", "apache license"),
+    ("bsd", "bsd license"),
+    ("bsd", "bsd 2 clause"),
+    ("bsd", "bsd 3 clause"),
+    ("gpl", "gnu general public license"),
+    ("gpl", "gnu gpl"),
+    ("lgpl", "gnu lesser general public license"),
+    ("lgpl", "gnu lgpl"),
+    ("mpl-2.0", "mozilla public license version 2 0"),
+    ("mpl-2.0", "mozilla public license v 2 0"),
+    ("mpl-2.0", "mozilla public license 2 0"),
+    ("mpl", "mozilla public license"),
+    ("isc", "isc license"),
+    ("unlicense", "unlicense"),
+    ("cc-by-sa", "cc by sa"),
+)
+
+# Opening or most characteristic sentence of common licences, and their short notices.
 TEMPLATES = (
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "permission is hereby granted free of charge"),
     Template("mit", "released under the mit license", "mit license"),
@@ -58,6 +81,7 @@ TEMPLATES = (
     Template("unlicense", "this is free and unencumbered software released into the public domain", "released into the public domain"),
     Template("cc-by-sa", "this work is licensed under a creative commons attribution sharealike", "creative commons attribution sharealike"),
     Template("cc-by", "this work is licensed under a creative commons attribution", "creative commons attribution"),
+    *(Template(label, f"licensed under the {name}", name) for label, name in NAMES),
 )
 
 

@@ -144,6 +144,37 @@ def test_licence_phrases_equal_brute_force_and_notices_are_found(spark, docs, ro
     assert license_scan.scan_licenses(nothing).count() == 0
 
 
+def test_short_licence_notices_are_found(spark):
+    notices = {
+        "Licensed under the Apache License, Version 2.0.": "apache,apache-2.0",
+        "Released under the Apache License 2.0": "apache,apache-2.0",
+        "licensed under the Apache License v2.0": "apache,apache-2.0",
+        "Licensed under the Apache 2.0 license.": "apache-2.0",
+        "Licensed under the Apache License, Version 1.1": "apache",
+        "Licensed under the MIT License.": "mit",
+        "Released under the MIT license": "mit",
+        "Licensed under the BSD license": "bsd",
+        "Licensed under the BSD 3-Clause License": "bsd",
+        "Licensed under the BSD-2-Clause license": "bsd",
+        "Licensed under the GNU General Public License, version 3.": "gpl",
+        "Licensed under the GNU GPL": "gpl",
+        "Licensed under the GNU Lesser General Public License": "gpl,lgpl",
+        "Licensed under the GNU LGPL": "lgpl",
+        "Licensed under the Mozilla Public License, version 2.0": "mpl,mpl-2.0",
+        "Licensed under the Mozilla Public License 2.0": "mpl,mpl-2.0",
+        "Licensed under the Mozilla Public License": "mpl",
+        "Licensed under the ISC License": "isc",
+        "Released under the Unlicense": "unlicense",
+        "Licensed under CC BY-SA 4.0": "cc-by,cc-by-sa",
+        "Licensed under CC BY 4.0": "cc-by",
+        "The licensed version 2.0 under the bridge": "",
+    }
+    table = spark.createDataFrame([(n, f"Some text. {notice} More text.") for n, notice in enumerate(notices)], "doc_id long, text string")
+    found = {r.doc_id: r for r in license_scan.scan_licenses(table).collect()}
+    assert {notice: found[n].labels for n, notice in enumerate(notices)} == notices
+    assert all((r.score >= 0.6) == bool(r.labels) for r in found.values())
+
+
 def test_rule_measures_equal_a_plain_count(docs, rows, nothing):
     found = quality_rules.judge(docs).toPandas().sort_values(["doc_id", "n_words"])
     expected = []
