@@ -12,6 +12,9 @@ Rendering prefixes costs the square of a conversation's length, so a template
 may declare ``context``, the number of turns before a turn that its rendering
 can depend on. Then only that many turns are rendered again for each new one.
 
+A conversation of any length is read as a sorted stream of turns and gives one
+row per turn, so that it never has to fit into one row or into memory.
+
 Texts can contain the template's own control strings. They are escaped
 reversibly before rendering and unescaped when a conversation is read back.
 
@@ -22,13 +25,17 @@ table gives no rows.
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, groupby, tee
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 Turn = tuple[str, str]
 MARKER = "\x00text\x00"
@@ -72,25 +79,55 @@ class Span:
     end: int
 
 
-def format_turns(turns: list[Turn], template: Template = MARKED_TURNS) -> tuple[str, list[Span]]:
-    """Render escaped ``turns``; the output and one span per turn."""
-    escaped = [(escape(role), escape(text)) for role, text in turns]
-    pieces, spans, size = [], [], 0
-    for at, (role, _) in enumerate(escaped):
-        first = 0 if template.context is None else max(0, at - template.context)
-        before = template.render(escaped[first:at]) if at > first else ""
-        after = template.render(escaped[first : at + 1])
-        marked = template.render([*escaped[first:at], (role, MARKER)])
+def format_each(turns: Iterable[Turn], template: Template = MARKED_TURNS) -> Iterator[tuple[str, Span]]:
+    """What every turn adds to the formatted conversation, and its span there."""
+    size = 0
+    earlier: deque[Turn] = deque(maxlen=template.context)
+    for at, turn in enumerate(turns):
+        role, text = map(escape, turn)
+        known = list(earlier)
+        before = template.render(known) if known else ""
+        after = template.render([*known, (role, text)])
+        marked = template.render([*known, (role, MARKER)])
         if not after.startswith(before) or not marked.startswith(before):
             raise HistoryRewritten(f"turn {at} changed the rendering of earlier turns")
         added, header = after[len(before) :], marked.find(MARKER, len(before)) - len(before)
         if header < 0:
             raise HistoryRewritten(f"turn {at} does not show its text")
         tail = len(marked) - len(before) - header - len(MARKER)
-        pieces.append(added)
-        spans.append(Span(size, size + header, size + len(added) - tail, size + len(added)))
+        yield added, Span(size, size + header, size + len(added) - tail, size + len(added))
         size += len(added)
-    return "".join(pieces), spans
+        earlier.append((role, text))
+
+
+def format_turns(turns: list[Turn], template: Template = MARKED_TURNS) -> tuple[str, list[Span]]:
+    """Render escaped ``turns``; the output and one span per turn."""
+    found = list(format_each(turns, template))
+    return "".join(added for added, _ in found), [span for _, span in found]
+
+
+def _by_conversation(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, Iterator[tuple]]]:
+    """Key and rows of every conversation in a sorted stream, which may span batches."""
+    rows = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns), strict=True) for batch in batches)
+    return groupby(rows, key=lambda row: row[0])
+
+
+def _batches(rows: Iterator[tuple], schema: pa.Schema, max_rows: int = 5000, max_chars: int = 1 << 25) -> Iterator[pa.RecordBatch]:
+    """Rows as record batches of bounded size."""
+    held, chars = [], 0
+
+    def batch() -> pa.RecordBatch:
+        columns = zip(zip(*held, strict=True), schema, strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in columns], schema=schema)
+
+    for row in rows:
+        held.append(row)
+        chars += sum(len(value) for value in row if isinstance(value, str))
+        if len(held) >= max_rows or chars >= max_chars:
+            yield batch()
+            held, chars = [], 0
+    if held:
+        yield batch()
 
 
 def format_conversations(
@@ -102,40 +139,29 @@ def format_conversations(
     role: str = "role",
     text: str = "text",
 ) -> DataFrame:
-    """One row per conversation: ``formatted`` and its ``turns`` as spans.
+    """One row per turn: its place ``at`` in the conversation and what it adds, ``formatted``.
 
-    A span has ``role``, ``start`` and ``end`` of the text in code points, and
-    ``loss``, whether the model should learn to write it. One conversation is
-    one training text, so it is put together in one place.
+    The ``formatted`` parts of a conversation in order are its training text.
+    ``start`` and ``end`` tell where the turn's own text stands in its part,
+    in code points, ``offset`` where the part stands in the conversation, and
+    ``loss`` whether the model should learn to write the text.
     """
-    kind = conversations.schema[key].dataType.simpleString()
-
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        turns = [(t["role"], t["text"]) for t in sorted(rows["turns"].iloc[0], key=_order)]
-        turns = [(r or "", t or "") for r, t in turns]
-        formatted, spans = format_turns(turns, template)
-        found = [
-            {"role": r, "start": s.text_start, "end": s.text_end, "loss": r == learn_from}
-            for (r, _), s in zip(turns, spans, strict=True)
-        ]
-        return pd.DataFrame({key: [rows[key].iloc[0]], "formatted": [formatted], "turns": [found]})
-
-    def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for at in range(len(frame)):
-                yield run(frame.iloc[at : at + 1])
+    chosen = conversations.select(F.col(key), F.col(turn).alias("_turn"), F.col(role).alias("_role"), F.col(text).alias("_text"))
+    schema = chosen.select(
+        key, *[F.lit(0).cast("long").alias(c) for c in ("at", "offset", "start", "end")],
+        F.lit(False).alias("loss"), F.lit("").alias("role"), F.lit("").alias("formatted"),
+    ).schema
 
-    grouped = conversations.groupBy(key).agg(
-        F.collect_list(F.struct(F.col(turn).alias("turn"), F.col(role).alias("role"), F.col(text).alias("text"))).alias("turns")
-    )
-    return grouped.mapInPandas(
-        batches,
-        f"`{key}` {kind}, formatted string, turns array<struct<role: string, start: long, end: long, loss: boolean>>",
-    )
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for conversation, turns in _by_conversation(batches):
+                said, rendered = tee((said_by or "", said or "") for *_, said_by, said in turns)
+                for at, ((own, _), (added, s)) in enumerate(zip(said, format_each(rendered, template), strict=True)):
+                    yield conversation, at, s.start, s.text_start - s.start, s.text_end - s.start, own == learn_from, own, added
 
+        return _batches(rows(), to_arrow_schema(schema))
 
-def _order(turn: dict) -> tuple:
-    return tuple((False,) if turn[c] is None else (True, turn[c]) for c in ("turn", "role", "text"))
+    return chosen.repartition(F.col(key)).sortWithinPartitions(key, "_turn", "_role", "_text").mapInArrow(run, schema)
 
 
 def read_back(formatted: DataFrame, key: str = "conv_id") -> DataFrame:
@@ -144,19 +170,26 @@ def read_back(formatted: DataFrame, key: str = "conv_id") -> DataFrame:
     ``turns_sha256`` covers role and text of every turn, ``loss_sha256`` the
     text under the loss mask, both unescaped.
     """
-    kept = lambda part: F.regexp_replace(part, r"(?s)\\(.)", "$1")
-    cut = lambda turn: kept(F.substring(F.col("formatted"), (turn["start"] + 1).cast("int"), (turn["end"] - turn["start"]).cast("int")))
-    texts = formatted.select(
-        key, F.length("formatted").cast("long").alias("formatted_chars"),
-        F.transform("turns", lambda t: F.struct(t["role"].alias("role"), cut(t).alias("text"), t["loss"].alias("loss"))).alias("turns"),
-    )
-    whole = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    loss = F.array_join(F.transform(F.filter("turns", lambda t: t["loss"]), lambda t: t["text"]), "")
-    return texts.select(
-        key,
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(whole.cast("binary"), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss.cast("binary"), 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
+    schema = formatted.select(
+        key, F.lit(0).cast("long").alias("n_turns"), F.lit("").alias("turns_sha256"), F.lit(0).cast("long").alias("loss_chars"),
+        F.lit("").alias("loss_sha256"), F.lit(0).cast("long").alias("formatted_chars"),
+    ).schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for conversation, turns in _by_conversation(batches):
+                whole, learned = hashlib.sha256(), hashlib.sha256()
+                n = loss_chars = chars = 0
+                for _, _, start, end, loss, role, part in turns:
+                    text = unescape(part[start:end])
+                    whole.update(f"{role}\n{text}\n".encode())
+                    if loss:
+                        learned.update(text.encode())
+                        loss_chars += len(text)
+                    n, chars = n + 1, chars + len(part)
+                yield conversation, n, whole.hexdigest(), loss_chars, learned.hexdigest(), chars
+
+        return _batches(rows(), to_arrow_schema(schema))
+
+    ordered = formatted.select(key, "at", "start", "end", "loss", "role", "formatted").repartition(F.col(key))
+    return ordered.sortWithinPartitions(key, "at").mapInArrow(run, schema)

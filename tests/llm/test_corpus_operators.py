@@ -257,6 +257,18 @@ def test_chat_formatting_reads_back_exactly(spark):
     assert chat.format_conversations(table.limit(0)).count() == 0
 
 
+def test_long_conversations_are_formatted_turn_by_turn(spark):
+    # Made-up turns; one conversation spans many record batches.
+    table = spark.range(25_000).selectExpr("id % 25000 div 24000 AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "concat('t', id) AS text")
+    formatted = chat.format_conversations(table)
+    assert formatted.count() == 25_000
+    assert formatted.agg(F.max(F.length("formatted"))).first()[0] < 60
+    found = {r.conv_id: r for r in chat.read_back(formatted).collect()}
+    for conversation, turns in ((0, range(24_000)), (1, range(24_000, 25_000))):
+        whole = "".join(f"{('user', 'assistant')[n % 2]}\nt{n}\n" for n in turns)
+        assert (found[conversation].n_turns, found[conversation].turns_sha256) == (len(turns), hashlib.sha256(whole.encode()).hexdigest())
+
+
 def test_templates_that_rewrite_history_are_reported():
     rewriting = chat.Template(lambda turns: f"{len(turns)} turns: " + " ".join(text for _, text in turns))
     with pytest.raises(chat.HistoryRewritten):
