@@ -10,7 +10,10 @@ history; such spans would be wrong, so it is reported as an error.
 
 Rendering prefixes costs the square of a conversation's length, so a template
 may declare ``context``, the number of turns before a turn that its rendering
-can depend on. Then only that many turns are rendered again for each new one.
+can depend on. Then only that many turns are rendered again for each new one,
+and the whole conversation once more, in long stretches, to see that it equals
+the joined parts: a template that looks back further, within a stretch, is
+reported as well.
 
 A conversation of any length is read as a sorted stream of turns and gives one
 row per turn, so that it never has to fit into one row or into memory.
@@ -39,6 +42,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 Turn = tuple[str, str]
 MARKER = "\x00text\x00"
+# Characters of a conversation that are rendered again at once, which bounds memory.
+STRETCH = 1 << 24
 
 
 class HistoryRewritten(ValueError):
@@ -79,10 +84,18 @@ class Span:
     end: int
 
 
-def format_each(turns: Iterable[Turn], template: Template = MARKED_TURNS) -> Iterator[tuple[str, Span]]:
+def format_each(
+    turns: Iterable[Turn], template: Template = MARKED_TURNS, stretch: int = STRETCH
+) -> Iterator[tuple[str, Span]]:
     """What every turn adds to the formatted conversation, and its span there."""
-    size = 0
+    size = checked = 0
     earlier: deque[Turn] = deque(maxlen=template.context)
+    again: list[Turn] = []
+    parts: list[str] = []
+
+    def check() -> None:
+        if again and template.render(again) != "".join(parts):
+            raise HistoryRewritten("the turns rendered together differ from their joined parts")
     for at, turn in enumerate(turns):
         role, text = map(escape, turn)
         known = list(earlier)
@@ -98,6 +111,13 @@ def format_each(turns: Iterable[Turn], template: Template = MARKED_TURNS) -> Ite
         yield added, Span(size, size + header, size + len(added) - tail, size + len(added))
         size += len(added)
         earlier.append((role, text))
+        if template.context is not None:
+            again.append((role, text))
+            parts.append(added)
+            if size - checked >= stretch:
+                check()
+                again, parts, checked = list(earlier), [template.render(list(earlier))] if earlier else [], size
+    check()
 
 
 def format_turns(turns: list[Turn], template: Template = MARKED_TURNS) -> tuple[str, list[Span]]:

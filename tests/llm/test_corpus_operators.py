@@ -275,6 +275,15 @@ def test_templates_that_rewrite_history_are_reported():
         chat.format_turns(TURNS, rewriting)
 
 
+@pytest.mark.parametrize("stretch", [40, chat.STRETCH])
+def test_templates_that_look_back_further_than_declared_are_reported(stretch):
+    # Marks the turn two before the last one, so older turns change when one is added.
+    render = lambda turns: "".join(f"{'*' * (at == len(turns) - 3)}{role}: {text}\n" for at, (role, text) in enumerate(turns))
+    with pytest.raises(chat.HistoryRewritten):
+        list(chat.format_each(TURNS, chat.Template(render, context=1), stretch))
+    assert len(list(chat.format_each(TURNS, stretch=stretch))) == len(TURNS)
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(8)
     matrix = rng.integers(-3, 4, (300, 6)) / 8
