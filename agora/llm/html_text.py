@@ -13,6 +13,9 @@ Evidence and potentials are counted from labelled pages: HTML in which
 :func:`layout_examples` builds such pages from common layouts; others can be
 added.
 
+Formulas, drawings' labels and the choices of a form are text like any other;
+scripts, styles and hidden markup are none.
+
 Character references are decoded, white space inside a run becomes one space,
 and runs are joined by line breaks. Defined results: a null or empty page, or
 one without content, gives an empty text; broken markup is read as far as its
@@ -33,7 +36,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|noscript|title|textarea|select|iframe|svg|math)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    # Raw text runs to its closing tag or the page's end; hidden markup needs its closing tag.
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title(?![^>]*/>)|textarea|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<hidden>template|noscript)\b[^>]*>(?:[^<]++|<(?!/?(?P=hidden)\b))*+</(?P=hidden)\s*>"
+    r"|<(?:annotation|desc|metadata)\b[^>]*>[^<]*"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
@@ -43,8 +49,16 @@ _WORD = re.compile(r"[a-z]+")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike"
-    " strong sub sup time tt u var wbr".split()
+    " strong sub sup time tt u var wbr"
+    # Choices, formulas and drawings stand within the text around them.
+    " select optgroup option title template noscript"
+    " math mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded mphantom menclose mfenced msub msup msubsup"
+    " munder mover munderover mmultiscripts mprescripts none mtable mtr mtd maction semantics annotation annotation-xml"
+    " svg g path circle ellipse line polygon polyline rect text tspan textpath defs use symbol image clippath mask pattern"
+    " marker lineargradient radialgradient stop filter desc metadata foreignobject animate animatetransform animatemotion"
+    " set switch view".split()
 )
+SPACED = frozenset("br option text mtr mtd".split())
 # An opening tag ends an open element of these kinds that stands beside it.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENCLOSING = frozenset("ul ol dl table tbody thead tfoot body html article section div nav aside footer header main form".split())
@@ -105,7 +119,7 @@ def parse(page: str) -> list[Node]:
         if tag in INLINE:
             if tag == "a":
                 in_link = 0 if token["close"] else 1
-            elif tag == "br":
+            elif tag in SPACED:
                 parts.append(" ")
             continue
         end_run()

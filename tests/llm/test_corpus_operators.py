@@ -317,3 +317,13 @@ def test_main_text_on_unseen_layouts(spark):
     table = spark.createDataFrame([(1, page), (2, None), (3, ""), (4, "<" * 50)], "page_id long, html string")
     texts = {r.page_id: r.text for r in html_text.extract_main_text(table, model, "page_id").collect()}
     assert texts[1] == "A & B\nOne two three\nFour <b>" and texts[2] == texts[3] == ""
+
+
+@pytest.mark.parametrize(("inside", "text"), [
+    ('<svg viewBox="0 0 1 1"/>', ""), ("<math/>", ""), ("<select name='a'>", ""), ("<svg>", ""), ("<template>", ""), ("<noscript>", ""),
+    ("<svg><title/><path d='M0 0'/></svg>", ""), ("<template><p>hidden</p></template>", ""), ("<script>var a = '<p>'</script>", ""),
+    ("<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation encoding='t'>x = 2</annotation></math>", "x=2 "),
+])
+def test_embedded_markup_swallows_no_text(inside, text):
+    page = f"<article><p>One {inside} two.</p><p>Three.</p></article><footer><select><option>A</option></select><svg></svg></footer>"
+    assert [n.text for n in html_text.parse(page) if n.text] == [f"One {text}two.", "Three.", "A"]
