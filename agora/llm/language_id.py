@@ -1,5 +1,10 @@
 """Language identification by prediction by partial matching.
 
+Bytes are first folded into 80 symbols: one for each letter a-z in either
+case, 53 that the bytes outside ASCII share by a fixed rule, and one for all
+other bytes. "Byte" below means such a symbol, and code lengths are exact for
+symbols, not for the bytes themselves.
+
 One model per language counts which byte follows which context of up to two
 bytes. Predicting a byte starts at the longest context; a byte not seen there
 costs an escape and is predicted from the next shorter context, down to a
@@ -8,10 +13,6 @@ the byte and the two before it alone, so every model is unfolded into one
 exact table of code lengths and a text is scored by summing table rows over
 all of its bytes. The language with the shortest code wins.
 
-Bytes are first folded into a small alphabet: letters lower-cased, the most
-frequent bytes of the training texts each with a symbol of their own, digits
-and marks as one symbol, and the remaining bytes as one.
-
 Training counts are summed by Spark; the driver receives only the counts of
 byte triples, whose number the alphabet bounds. Defined results: a text that
 is null or has no letter is ``und`` with score 0; repeated rows each give a
