@@ -18,6 +18,7 @@ from agora.llm import (
     quality_ranking,
     quality_rules,
     simhash,
+    target_sampling,
     tokens,
     topk,
 )
@@ -95,3 +96,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every stored web page."""
     model = html_text.TreeModel.fit(html_text.layout_examples())
     return html_text.extract_main_text(read_table(spark, data_dir, "pages"), model, "page_id", "url")
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenth of the documents that reads most like the benchmark texts, drawn by importance."""
+    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return target_sampling.draw_like_target(documents, benchmark, percent=10, longest=1, buckets=10_000, seed=2024)
