@@ -15,6 +15,7 @@ from agora.llm import (
     language_id,
     license_scan,
     packing,
+    phrases,
     quality_ranking,
     quality_rules,
     simhash,
@@ -102,3 +103,8 @@ def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tenth of the documents that reads most like the benchmark texts, drawn by importance."""
     documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return target_sampling.draw_like_target(documents, benchmark, percent=10, longest=1, buckets=10_000, seed=2024)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two to four words of each language that hold together best."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"), longest=4, min_count=30, covered_percent=80, top=2000)
