@@ -18,6 +18,7 @@ from agora.llm import (
     phrases,
     quality_ranking,
     quality_rules,
+    secret_scan,
     simhash,
     target_sampling,
     tokens,
@@ -108,3 +109,18 @@ def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 phrases of two to four words of each language that hold together best."""
     return phrases.collocations(read_table(spark, data_dir, "documents"), longest=4, min_count=30, covered_percent=80, top=2000)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and places of the credentials and random strings in every document."""
+    spans = F.col("spans")
+    of_kind = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+    forms = secret_scan.named_spans(F.filter(spans, lambda s: s["kind"] < 3))
+    return secret_scan.scan_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        of_kind(0).alias("n_assign"),
+        of_kind(1).alias("n_access"),
+        of_kind(2).alias("n_hex"),
+        F.sha2(forms.cast("binary"), 256).alias("base_sha256"),
+        secret_scan.named_spans(spans).alias("spans"),
+    )
