@@ -42,7 +42,7 @@ _FOLD = bytes(
 )
 
 # Words of a shard, and bits of a filter (8 MB).
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 2_000_000
 FILTER_BITS = 1 << 26
 BITMAP_BITS = 1 << 15
 
