@@ -43,6 +43,12 @@ def latest_complete_batch(spark: SparkSession, root: str, batch_id: int) -> int
     return None
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists in the file system of its path."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling run wrote itself."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -123,3 +123,25 @@ def test_the_archive_accounts_for_every_line(spark, data_root):
         assert report.where("repeated_lines < 0").count() == 0
         again = archive_landed_events(spark, folder, out)
         assert sorted(map(tuple, again.collect())) == sorted(map(tuple, report.collect()))
+
+
+def test_the_archive_keeps_the_events_of_deleted_files(spark):
+    import tempfile
+
+    from agora.plans.ingest import archive_landed_events
+
+    line = lambda user: GOOD.replace("usr_1", user) + "}"
+    later_day = line("usr_3").replace("2024-01-01", "2024-01-02")
+    runs = [  # made-up files; each run finds only the newest ones
+        [("b", 1, line("usr_1")), ("b", 2, line("usr_2")), ("b", 3, "broken")],
+        [("c", 1, line("usr_2")), ("c", 2, later_day), ("c", 3, "broken too"), ("a", 1, line("usr_1"))],
+    ]
+    out = tempfile.mkdtemp(prefix="agora-archive-")
+    for rows in [*runs, runs[1], runs[0]]:
+        data = tempfile.mkdtemp(prefix="agora-landed-")
+        spark.createDataFrame(rows, "file_name string, line_no int, line string").write.parquet(f"{data}/event_lines.parquet")
+        report = {r.file_name: tuple(r)[1:] for r in archive_landed_events(spark, data, out).collect()}
+    archive = spark.read.parquet(f"{out}/archive").select("user_id", "file_name").collect()
+    assert sorted(map(tuple, archive)) == [("usr_1", "a"), ("usr_2", "b"), ("usr_3", "c")]
+    assert sorted(r.line for r in spark.read.parquet(f"{out}/quarantine").collect()) == ["broken", "broken too"]
+    assert report == {"b": (3, 0, 1, 1, 1)}

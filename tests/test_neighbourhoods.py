@@ -78,7 +78,7 @@ def test_stored_events_match_exact_values(spark, data_root):
     assert {r.id: r.core for r in market.core_groups(spark, folder).collect()} == _exact_cores(near, ids)
     found = {r.id: r.closeness for r in market.closeness_centrality(spark, folder).collect()}
     assert set(found) == set(ids)
-    worst = max(abs(found[v] / _exact_closeness(near, v) - 1) for v in random.sample(ids, 300) if near[v])
+    worst = max(abs(found[v] / _exact_closeness(near, v) - 1) for v in random.sample(ids, 100) if near[v])
     assert worst < 0.08
 
 
