@@ -2,9 +2,9 @@
 
 A page becomes a tree: its block elements and, as leaves, the runs of text
 between them. Every node is either content or boilerplate. What a node looks
-like (tag, class and id words, length, share of linked text) is evidence for
-one or the other, and parent-child potentials, one table per kind of child, say
-how likely a child is content given its parent. One pass of messages up the tree and one down give
+like (class and id words, length, share of linked text) is evidence for one or
+the other, and parent-child potentials, one table per tag of the child, say how
+likely a child is content given its parent. One pass of messages up the tree and one down give
 the exact probability of content for every node, and the runs above one half
 are the page's text.
 
@@ -61,6 +61,8 @@ INLINE = frozenset(
 SPACED = frozenset("br option text mtr mtd".split())
 # An opening tag ends an open element of these kinds that stands beside it.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+# Log odds beyond which more evidence changes nothing.
+SUREST = 30.0
 ENCLOSING = frozenset("ul ol dl table tbody thead tfoot body html article section div nav aside footer header main form".split())
 
 
@@ -69,15 +71,11 @@ class Node:
     """A block element or, with ``text``, a run of text."""
 
     parent: int
+    kind: str  # tag of an element, or "run"
     evidence: list[str]
     label: bool = False
     text: str | None = None
 
-    @property
-    def kind(self) -> str:
-        """Tag of an element, or that it is a run."""
-        return "run" if self.text else self.evidence[0]
-
 
 def _length_of(n: int) -> str:
     return f"length {min(int(math.log2(n + 1)), 9)}"
@@ -85,8 +83,9 @@ def _length_of(n: int) -> str:
 
 def parse(page: str) -> list[Node]:
     """Nodes of a page in page order; a parent always stands before its children."""
-    nodes = [Node(-1, ["tag root"])]
+    nodes = [Node(-1, "root", [])]
     open_elements: list[tuple[str, int]] = [("", 0)]
+    open_tags: Counter[str] = Counter()
     parts: list[str] = []
     linked = in_link = at = 0
 
@@ -97,13 +96,16 @@ def parse(page: str) -> list[Node]:
             parent = open_elements[-1][1]
             share = round(4 * min(1.0, linked / len(text)))
             stops = "sentence" if text[-1] in ".!?:;\"'" else "fragment"
-            nodes.append(Node(parent, [_length_of(len(text)), f"linked {share}", stops], nodes[parent].label, text))
+            nodes.append(Node(parent, "run", [f"{_length_of(len(text))}, linked {share}", stops], nodes[parent].label, text))
         parts.clear()
         linked = 0
 
     def close(kinds: set[str] | frozenset[str], within: frozenset[str] = frozenset()) -> None:
+        if not any(open_tags[kind] for kind in kinds):  # else pages of unclosed elements are searched again and again
+            return
         for depth in range(len(open_elements) - 1, 0, -1):
             if open_elements[depth][0] in kinds:
+                open_tags.subtract(tag for tag, _ in open_elements[depth:])
                 del open_elements[depth:]
                 return
             if open_elements[depth][0] in within:
@@ -130,7 +132,7 @@ def parse(page: str) -> list[Node]:
         close({"p"} | ENDS.get(tag, set()), ENCLOSING)
         whole_page = tag in ("html", "body")  # the root stands for both, also where a page leaves them out
         parent = open_elements[-1][1]
-        evidence, label = [f"tag {tag}"], nodes[parent].label
+        evidence, label = [], nodes[parent].label
         for name, *values in _NAMES.findall(token["attrs"]):
             value = "".join(values).lower()
             if name.lower() == "data-main":
@@ -140,8 +142,9 @@ def parse(page: str) -> list[Node]:
         if whole_page:
             nodes[0].label = label
         elif tag not in VOID:
-            nodes.append(Node(parent, evidence, label))
+            nodes.append(Node(parent, tag, evidence, label))
             open_elements.append((tag, len(nodes) - 1))
+            open_tags[tag] += 1
     parts.append(page[at:])
     end_run()
     return nodes
@@ -158,7 +161,7 @@ class TreeModel:
     potential: dict[str, tuple[float, float, float, float]] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, pages: Iterable[str], smoothing: float = 1.0) -> TreeModel:
+    def fit(cls, pages: Iterable[str], smoothing: float = 0.02) -> TreeModel:
         """Count evidence and transitions over labelled pages."""
         seen: tuple[Counter, Counter] = (Counter(), Counter())
         moves: dict[str, list[float]] = {}
@@ -181,16 +184,14 @@ class TreeModel:
 
     def marginals(self, nodes: list[Node]) -> list[float]:
         """Probability of content for every node, by messages up and then down the tree."""
-        unknown = self.potential.get("tag div", (0.5, 0.5, 0.5, 0.5))
+        unknown = self.potential.get("div", (0.5, 0.5, 0.5, 0.5))
         moves = [self.potential.get(node.kind, unknown) for node in nodes]
         belief, message = [], []
         for node in nodes:
-            no = yes = 1.0
-            for name in node.evidence:
-                a, b = self.likelihood.get(name, (1.0, 1.0))
-                no, yes = no * a, yes * b
-            whole = no + yes
-            belief.append([no / whole, yes / whole])
+            known = [self.likelihood[name] for name in node.evidence if name in self.likelihood]
+            odds = sum(math.log(b / a) for a, b in known)  # logarithms: products of many factors would vanish
+            yes = 1 / (1 + math.exp(-max(-SUREST, min(SUREST, odds))))
+            belief.append([1 - yes, yes])
             message.append((1.0, 1.0))
         belief[0] = list(moves[0][:2])
         for at in range(len(nodes) - 1, 0, -1):
@@ -245,20 +246,49 @@ def layout_examples(pages: int = 600, seed: int = 11) -> Iterator[str]:
         tag, name = rng.choice("div div section ul".split()), rng.choice(BOILERPLATE_NAMES)
         return f'<{tag} data-main="0" {rng.choice(["class", "id"])}="{name}">{inside}</{tag}>'
 
+    some = lambda low, high, block: "".join(block() for _ in range(rng.randint(low, high)))
+    phrase = lambda low, high: " ".join(word() for _ in range(rng.randint(low, high)))
+    item = lambda: phrase(1, 4) if rng.random() < 0.5 else sentence(4, 25)
+    cell = lambda: f"<td>{phrase(1, 4)}</td>"
+    heading = lambda: f"<h{(level := rng.randint(2, 6))}>{phrase(1, 6)}</h{level}>"
+    paragraph = lambda: f"<p>{sentence(1, 90)}</p>"
+    code = lambda: "\n".join(f"{word()}({word()})" for _ in range(rng.randint(1, 6)))
+
+    def list_block() -> str:
+        tag = rng.choice(["ul", "ol"])
+        return f"<{tag}>" + some(1, 8, lambda: f"<li>{rng.choice([item, item, paragraph])()}</li>") + f"</{tag}>"
+
+    def table_block() -> str:
+        head = f"<thead><tr><th>{word()}</th><th>{word()}</th></tr></thead>" * (rng.random() < 0.5)
+        return f"<table>{head}<tbody>" + some(1, 5, lambda: f"<tr>{cell()}{cell()}</tr>") + "</tbody></table>"
+
+    # What stands in articles beside paragraphs.
+    others = [
+        heading, heading, list_block, list_block, table_block,
+        lambda: f"<blockquote>{rng.choice([paragraph(), sentence(5, 30)])}</blockquote>",
+        lambda: f"<pre>{code()}</pre>" if rng.random() < 0.5 else f"<pre><code>{code()}</code></pre>",
+        lambda: f"<figure><img src='/i'><figcaption>{sentence(1, 15)}</figcaption></figure>",
+        lambda: "<dl>" + some(1, 5, lambda: f"<dt>{sentence(1, 2)}</dt><dd>{item()}</dd>") + "</dl>",
+        lambda: f"<details><summary>{sentence(1, 6)}</summary>{some(1, 2, paragraph)}</details>",
+        lambda: f"<address>{sentence(1, 8)}</address>",
+    ]
+
+    def wrapped(blocks: str) -> str:
+        tag = rng.choice(["div", "div", "div", "section"])
+        name = rng.choice(["", "", f' class="{rng.choice(CONTENT_NAMES)}"', f' class="{word()}"'])
+        return f"<{tag}{name}>{blocks}</{tag}>"
+
+    def block() -> str:
+        kind = rng.random()
+        if kind < 0.1:
+            return wrapped(sentence(1, 60))
+        if kind < 0.25:
+            return wrapped(some(1, 3, block))
+        return rng.choice(others)() if kind < 0.5 else paragraph()
+
     def content() -> str:
         blocks = [f"<h1>{sentence(2, 12)}</h1>"] * (rng.random() < 0.8)
-        for _ in range(rng.randint(1, 9)):
-            kind = rng.random()
-            if kind < 0.8:
-                blocks.append(f"<p>{sentence(1, 90)}</p>")
-            elif kind < 0.87:
-                blocks.append(f"<h2>{sentence(1, 6)}</h2>")
-            elif kind < 0.93:
-                blocks.append(f"<ul><li>{sentence(1, 20)}</li><li>{sentence(1, 20)}</li></ul>")
-            elif kind < 0.96:
-                blocks.append(f"<blockquote>{sentence(5, 30)}</blockquote>")
-            else:
-                blocks.append(boilerplate())
+        blocks += [boilerplate() if rng.random() < 0.06 else block() for _ in range(rng.randint(1, 9))]
         tag = rng.choice("article article main div div section".split())
         name = f' class="{rng.choice(CONTENT_NAMES)}"' if tag in ("div", "section") or rng.random() < 0.3 else ""
         return f'<{tag} data-main="1"{name}>{"".join(blocks)}</{tag}>'

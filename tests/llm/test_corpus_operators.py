@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -311,7 +312,7 @@ def test_main_text_on_unseen_layouts(spark):
             if node.text:
                 total += 1
                 right += (chance > 0.5) == node.label
-    assert right / total > 0.93
+    assert right / total > 0.99
     page = ('<nav><a href="/">Home</a></nav><div class="ad">Buy now.</div><article><h1>A &amp; B</h1><p><b>One\n two<br>three'
             "<p>Four &lt;b&gt;</p><script>var x='</p>'</script></article><footer>&copy; us</footer>")
     table = spark.createDataFrame([(1, page), (2, None), (3, ""), (4, "<" * 50)], "page_id long, html string")
@@ -319,6 +320,40 @@ def test_main_text_on_unseen_layouts(spark):
     assert texts[1] == "A & B\nOne two three\nFour <b>" and texts[2] == texts[3] == ""
 
 
+# Blocks within an article, made up: what belongs to it, and what does not.
+ARTICLE_BLOCKS = [
+    ("<ul><li>Red</li><li>Green</li></ul>", ["Red", "Green"]), ("<ol><li>Do this first.</li></ol>", ["Do this first."]),
+    ("<div>Text in a plain division.</div>", ["Text in a plain division."]), ("<div class='paragraph'><p>Wrapped.</p></div>", ["Wrapped."]),
+    ("<pre>x = 1</pre>", ["x = 1"]), ("<table><tr><td>A</td><td>1</td></tr></table>", ["A", "1"]), ("<h4>Small heading</h4>", ["Small heading"]),
+    ("<figure><img src=x><figcaption>A cat</figcaption></figure>", ["A cat"]), ("<dl><dt>Key</dt><dd>Value</dd></dl>", ["Key", "Value"]),
+    ("<details><summary>More</summary><p>Text.</p></details>", ["More", "Text."]),
+    ("<div class='ad'>Buy this now, it is great.</div>", []), ("<section class='comments'><h3>Comments</h3><p>I like it.</p></section>", []),
+    ("<nav><ul><li><a href='/'>Home</a></li></ul></nav>", []), ("<aside><p>Read this as well.</p></aside>", []),
+    ("<form><p>Subscribe to our letter.</p></form>", []), ("<div class='related'><a href='/'>Another story</a></div>", []),
+]
+
+
+@pytest.mark.parametrize("page", [
+    "<nav><a href='/'>Home</a></nav><article><h1>Title</h1>{}</article><footer>&copy; us</footer>",
+    "<div id='wrapper'><div class='menu'><a href='/'>Home</a></div><div class='content'><h1>Title</h1>{}</div><div class='sidebar'>Other.</div></div>",
+])
+def test_articles_stay_whole(page):
+    model = html_text.TreeModel.fit(html_text.layout_examples())
+    paragraph = "This is an ordinary paragraph of the article, with some words and then some more."
+    for block, expected in ARTICLE_BLOCKS:
+        text = model.extract(page.format(f"<p>{paragraph}</p>{block}<p>{paragraph}</p>"))
+        assert text.split("\n") == ["Title", paragraph, *expected, paragraph], block
+
+
+def test_odd_markup_is_read_in_reasonable_time():
+    model = html_text.TreeModel.fit(html_text.layout_examples(100))
+    names = " ".join(html_text.CONTENT_NAMES + html_text.BOILERPLATE_NAMES)
+    assert model.extract(f'<div class="{names}" id="{names}" role="{names}">text</div>') in ("", "text")
+    start = time.monotonic()
+    assert len(html_text.parse("<center>" * 100_000 + "end")) == 100_002
+    assert time.monotonic() - start < 20
+
+
 @pytest.mark.parametrize(("inside", "text"), [
     ('<svg viewBox="0 0 1 1"/>', ""), ("<math/>", ""), ("<select name='a'>", ""), ("<svg>", ""), ("<template>", ""), ("<noscript>", ""),
     ("<svg><title/><path d='M0 0'/></svg>", ""), ("<template><p>hidden</p></template>", ""), ("<script>var a = '<p>'</script>", ""),
