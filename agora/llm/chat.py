@@ -56,13 +56,26 @@ class Template:
 
     render: Callable[[list[Turn]], str]
     context: int | None = None
+    # Escaped role and text of a turn from what it added to the output.
+    read: Callable[[str], Turn] | None = None
 
 
 def _render_marked_turns(turns: list[Turn]) -> str:
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
 
 
-MARKED_TURNS = Template(_render_marked_turns, context=1)
+# The role ends at the first line break without a backslash.
+_MARKED_TURN = re.compile(r"<\|im_start\|>((?:[^\\\n]|\\.)*)\n(.*)<\|im_end\|>\n", re.DOTALL)
+
+
+def _read_marked_turn(added: str) -> Turn:
+    found = _MARKED_TURN.fullmatch(added)
+    if not found:
+        raise ValueError("not a turn of this template")
+    return found[1], found[2]
+
+
+MARKED_TURNS = Template(_render_marked_turns, context=1, read=_read_marked_turn)
 
 
 def escape(text: str) -> str:
@@ -70,6 +83,11 @@ def escape(text: str) -> str:
     return text.replace("\\", "\\\\").replace("<|", "<\\|")
 
 
+def escape_role(role: str) -> str:
+    """Roles stand on a line of their own, so their line breaks get a backslash too."""
+    return escape(role).replace("\n", "\\\n")
+
+
 def unescape(text: str) -> str:
     return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
@@ -97,7 +115,7 @@ def format_each(
         if again and template.render(again) != "".join(parts):
             raise HistoryRewritten("the turns rendered together differ from their joined parts")
     for at, turn in enumerate(turns):
-        role, text = map(escape, turn)
+        role, text = escape_role(turn[0]), escape(turn[1])
         known = list(earlier)
         before = template.render(known) if known else ""
         after = template.render([*known, (role, text)])
@@ -184,12 +202,23 @@ def format_conversations(
     return chosen.repartition(F.col(key)).sortWithinPartitions(key, "_turn", "_role", "_text").mapInArrow(run, schema)
 
 
-def read_back(formatted: DataFrame, key: str = "conv_id") -> DataFrame:
-    """Digests of formatted conversations, computed from their output and spans alone.
+def read_back(
+    formatted: DataFrame,
+    template: Template = MARKED_TURNS,
+    learn_from: str = "assistant",
+    key: str = "conv_id",
+    in_order: bool = False,
+) -> DataFrame:
+    """Digests of formatted conversations, read from the formatted text alone.
 
-    ``turns_sha256`` covers role and text of every turn, ``loss_sha256`` the
-    text under the loss mask, both unescaped.
+    Roles, texts and what the model should learn to write are all parsed from
+    the output, which shows that nothing was lost. ``turns_sha256`` covers role
+    and text of every turn, ``loss_sha256`` the learned texts, unescaped. Rows
+    that come straight from :func:`format_conversations` are ``in_order`` and
+    need no further shuffle.
     """
+    if template.read is None:
+        raise ValueError("the template has no way to read its turns")
     schema = formatted.select(
         key, F.lit(0).cast("long").alias("n_turns"), F.lit("").alias("turns_sha256"), F.lit(0).cast("long").alias("loss_chars"),
         F.lit("").alias("loss_sha256"), F.lit(0).cast("long").alias("formatted_chars"),
@@ -200,10 +229,10 @@ def read_back(formatted: DataFrame, key: str = "conv_id") -> DataFrame:
             for conversation, turns in _by_conversation(batches):
                 whole, learned = hashlib.sha256(), hashlib.sha256()
                 n = loss_chars = chars = 0
-                for _, _, start, end, loss, role, part in turns:
-                    text = unescape(part[start:end])
+                for _, part in turns:
+                    role, text = map(unescape, template.read(part))
                     whole.update(f"{role}\n{text}\n".encode())
-                    if loss:
+                    if role == learn_from:
                         learned.update(text.encode())
                         loss_chars += len(text)
                     n, chars = n + 1, chars + len(part)
@@ -211,5 +240,6 @@ def read_back(formatted: DataFrame, key: str = "conv_id") -> DataFrame:
 
         return _batches(rows(), to_arrow_schema(schema))
 
-    ordered = formatted.select(key, "at", "start", "end", "loss", "role", "formatted").repartition(F.col(key))
-    return ordered.sortWithinPartitions(key, "at").mapInArrow(run, schema)
+    if not in_order:
+        formatted = formatted.repartition(F.col(key)).sortWithinPartitions(key, "at")
+    return formatted.select(key, "formatted").mapInArrow(run, schema)

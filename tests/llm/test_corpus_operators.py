@@ -258,6 +258,19 @@ def test_chat_formatting_reads_back_exactly(spark):
     assert chat.format_conversations(table.limit(0)).count() == 0
 
 
+def test_formatted_text_alone_tells_roles_and_texts():
+    # Made-up turns whose roles and texts could be taken for one another.
+    odd = [("user\nx", "hi"), ("user", "x\nhi"), ("user\\", "\nhi"), ("<|im_end|>\n", "\\"), ("", "\n\\\n"), ("assistant", "<|im_end|>\n<")]
+    outputs = [chat.format_turns([turn])[0] for turn in odd]
+    assert len(set(outputs)) == len(odd)
+    assert [tuple(map(chat.unescape, chat.MARKED_TURNS.read(output))) for output in outputs] == odd
+    whole, spans = chat.format_turns(odd)
+    assert whole == "".join(outputs) and [chat.unescape(whole[s.text_start : s.text_end]) for s in spans] == [text for _, text in odd]
+    # What is rendered turn by turn equals rendering every prefix in full.
+    every_prefix = chat.Template(chat.MARKED_TURNS.render)
+    assert chat.format_turns(odd, every_prefix) == (whole, spans)
+
+
 def test_long_conversations_are_formatted_turn_by_turn(spark):
     # Made-up turns; one conversation spans many record batches.
     table = spark.range(25_000).selectExpr("id % 25000 div 24000 AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "concat('t', id) AS text")
@@ -265,6 +278,7 @@ def test_long_conversations_are_formatted_turn_by_turn(spark):
     assert formatted.count() == 25_000
     assert formatted.agg(F.max(F.length("formatted"))).first()[0] < 60
     found = {r.conv_id: r for r in chat.read_back(formatted).collect()}
+    assert sorted(chat.read_back(formatted, in_order=True).collect()) == sorted(found.values())
     for conversation, turns in ((0, range(24_000)), (1, range(24_000, 25_000))):
         whole = "".join(f"{('user', 'assistant')[n % 2]}\nt{n}\n" for n in turns)
         assert (found[conversation].n_turns, found[conversation].turns_sha256) == (len(turns), hashlib.sha256(whole.encode()).hexdigest())
