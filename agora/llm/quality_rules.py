@@ -4,8 +4,8 @@ Rules within a document count words, symbols, repeated lines and repeated
 three-word windows. The rule across documents removes boilerplate: lines are
 normalised and hashed, the distinct documents that carry each line are
 counted per host, and a line above the limit counts as removed everywhere but
-in its first document. A document of which too little is left is *depleted*
-and rejected.
+in the document of the smallest key. A document of which too little is left is
+*depleted* and rejected.
 
 Exact copies of one article carry the same lines without these being
 boilerplate. So documents of a host with equal sets of lines count as one.
@@ -115,11 +115,12 @@ def judge(
     table = stored(measured(documents, host, key, text), "measured-documents")
     lines = table.select(
         "_row",
-        F.coalesce("_host", F.lit("")).alias("_host"),
+        F.col(key).alias("_key"),
+        F.coalesce(F.concat(F.lit("="), "_host"), F.lit("")).alias("_host"),  # no name is not an empty name
         F.xxhash64(F.sort_array("_lines")).alias("content"),
         F.explode(F.arrays_zip(F.col("_lines").alias("line"), F.col("_line_words").alias("words"))).alias("at"),
-    ).select("_row", "_host", "at.line", "at.words", "content")
-    distinct = lines.groupBy("_host", "line", "content").agg(F.min("_row").alias("first"))
+    ).select("_row", "_key", "_host", "at.line", "at.words", "content")
+    distinct = lines.groupBy("_host", "line", "content").agg(F.min("_key").alias("first"))
     common = (
         distinct.groupBy("_host", "line")
         .agg(F.count(F.lit(1)).alias("documents"), F.min("first").alias("first"))
@@ -128,7 +129,7 @@ def judge(
     )
     removed = (
         lines.join(common, on=["_host", "line"])
-        .where(F.col("_row") != F.col("first"))
+        .where(~F.col("_key").eqNullSafe(F.col("first")))
         .groupBy("_row")
         .agg(F.sum("words").alias("removed_words"))
     )

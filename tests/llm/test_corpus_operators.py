@@ -7,6 +7,7 @@ import random
 import re
 import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -212,6 +213,32 @@ def test_every_line_that_pages_share_is_removed(spark, shared):
     assert [r.doc_id for r in found if r.kept] == [0]
 
 
+def test_verdicts_do_not_depend_on_files_and_unnamed_hosts_stay_apart(spark):
+    rng = random.Random(8)
+    shared = _words(rng, 60)
+    rows = [(n, f"{shared}\n{_words(rng, 4)}", ("s", None, "")[n % 3]) for n in range(90)]
+    verdicts = []
+    for parts in (1, 8):
+        table = spark.createDataFrame(rng.sample(rows, len(rows)), "doc_id long, text string, source string").repartition(parts)
+        verdicts.append(sorted((r.doc_id, r.kept) for r in quality_rules.judge(table).collect()))
+    assert verdicts[0] == verdicts[1] == [(n, n < 3) for n in range(90)]
+
+
+def test_quality_measures_equal_plain_counts(docs, rows):
+    def expected(text):
+        words = re.findall(r"[^ \x09-\x0D]+", text or "")
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^ \x09-\x0D]", line)]
+        windows = [tuple(words[at : at + 3]) for at in range(len(words) - 2)]
+        often = Counter(windows)
+        repeated = len({at + step for at, window in enumerate(windows) if often[window] > 1 for step in range(3)})
+        failed = len(words) < 50 or 100 * repeated > 50 * len(words)
+        return len(words), sum(map(len, words)), sum((text or "").count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), repeated, failed
+
+    found = quality_rules.judge(docs).collect()
+    measures = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    assert sorted(tuple(r[m] for m in measures) for r in found) == sorted((n, *expected(text)) for n, text, *_ in rows)
+
+
 def test_quality_ranking_orders_held_out_documents(spark, nothing):
     rng = random.Random(4)
     clean = lambda: ". ".join(_words(rng, rng.randint(5, 15)).capitalize() for _ in range(rng.randint(2, 9)))
