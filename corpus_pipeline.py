@@ -40,6 +40,7 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def quality_rules_filter(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the text rules and are not made of boilerplate lines."""
     rows, at = _placed(docs)
+    rows = rows.withColumn(at, F.struct("doc_id", at))  # the smallest id keeps a shared line
     rejected = quality_rules.judge(rows, key=at).where(~F.col("kept")).select(at).distinct()
     return rows.join(rejected, on=at, how="left_anti").drop(at)
 
