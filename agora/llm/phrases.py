@@ -1,6 +1,6 @@
 """Phrase collocations: word sequences whose parts rarely go separate ways.
 
-The texts of each language are cut into *shards* of a few million words. A
+The texts of each language are cut into *shards* of a million words. A
 shard holds its words as numbers, and its phrases are read from an FM-index
 over these: one Burrows-Wheeler order of the places by the words that follow,
 and one by the words that come before. A phrase is an interval in both. Its
@@ -24,11 +24,12 @@ repeated rows all count; an empty table gives no phrases.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -42,7 +43,7 @@ _FOLD = bytes(
 )
 
 # Words of a shard, and bits of a filter (8 MB).
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
 FILTER_BITS = 1 << 26
 BITMAP_BITS = 1 << 15
 
@@ -221,8 +222,20 @@ def _grown(index: PhraseIndex, hashes: np.ndarray, pairs: Filter | None, longest
         yield found
 
 
+@contextmanager
+def _one_shard_at_a_time(spark: SparkSession) -> Iterator[None]:
+    """Jobs run within hand their rows to Python singly: a shard is large, and a task may read many."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def phrase_counts(shards: DataFrame, words: Filter, pairs: Filter | None, longest: int, min_count: int) -> DataFrame:
-    """Frequent phrases of each language with their counts, for one step of the counting."""
+    """Frequent phrases of each language with their counts, for one step of the counting; written and read back."""
     shared = shards.sparkSession.sparkContext.broadcast((words, pairs))
 
     def enumerate_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,7 +260,8 @@ def phrase_counts(shards: DataFrame, words: Filter, pairs: Filter | None, longes
                         )
 
     counted = shards.select("lang", "words", "numbers").mapInArrow(enumerate_shard, "lang string, phrase string, n long")
-    return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    with _one_shard_at_a_time(shards.sparkSession):
+        return stored(counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "phrase-counts")
 
 
 def _joined(words: Column, start: Column | int, length: Column) -> Column:
@@ -313,12 +327,12 @@ def collocations(
     words = stored(counted.groupBy("lang", "w.phrase").agg(F.sum("w.n").alias("n")), "word-counts")
     frequent = words.where(F.col("n") >= min_count)
     word_filter = Filter(frequent, F.col("phrase"))
-    pairs = stored(phrase_counts(shards, word_filter, None, 2, min_count), "pair-counts")
+    pairs = phrase_counts(shards, word_filter, None, 2, min_count)
     counts = frequent.unionByName(pairs)
     candidates = pairs
     if longest > 2:
         both = F.split("phrase", " ")
-        longer = stored(phrase_counts(shards, word_filter, Filter(pairs, both[0], both[1]), longest, min_count), "phrase-counts")
+        longer = phrase_counts(shards, word_filter, Filter(pairs, both[0], both[1]), longest, min_count)
         counts, candidates = counts.unionByName(longer), pairs.unionByName(longer)
     candidates = candidates.withColumn("words", F.split("phrase", " "))
     kept = weakest_cuts(candidates, counts).join(swallowed(candidates, covered_percent), on=["lang", "phrase"], how="left_anti")
