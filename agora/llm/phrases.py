@@ -9,8 +9,8 @@ stand in the interval itself, so phrases are enumerated with their counts and
 never searched for. Orders are sorted only as deep as the longest phrase.
 
 Counts are summed over all shards. A phrase can only be frequent where all its
-parts are, so counting goes word, word pair, longer phrase, and each step skips
-phrases with a part that the step before found to be rare. What is frequent is
+parts are, so phrases are counted length by length, and each step skips those
+with a part that the step before found to be rare. What is frequent is
 told to the shards as a bitmap of fixed size. A hash collision there costs a
 little counting and never changes a result, since every sum is compared with
 the limit itself.
@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -176,18 +177,19 @@ class PhraseIndex:
 
 
 def _place(*words: Column) -> Column:
-    """Bit of a word or of a word pair in a filter."""
+    """Bit of a phrase in a filter."""
     hashed = F.xxhash64(words[0])
-    for word in words[1:]:
-        hashed = hashed.bitwiseXOR(F.shiftleft(F.xxhash64(word), 1))
+    for at, word in enumerate(words[1:], start=1):
+        hashed = hashed.bitwiseXOR(F.shiftleft(F.xxhash64(word), at))
     return hashed.bitwiseAND(FILTER_BITS - 1)
 
 
 class Filter:
-    """Bitmap of frequent words or word pairs: what it denies is rare."""
+    """Bitmap of the frequent phrases of one length: what it denies is rare."""
 
-    def __init__(self, frequent: DataFrame, *words: Column):
-        place = frequent.select(_place(*words).alias("at"))
+    def __init__(self, frequent: DataFrame, length: int):
+        words = F.split("phrase", " ")
+        place = frequent.select(_place(*[words[at] for at in range(length)]).alias("at"))
         maps = place.groupBy(F.shiftright("at", 15).alias("map")).agg(
             F.bitmap_construct_agg(F.col("at").bitwiseAND(BITMAP_BITS - 1)).alias("bits")
         )
@@ -198,28 +200,27 @@ class Filter:
 
     def allows(self, *hashes: np.ndarray) -> np.ndarray:
         place = hashes[0]
-        for other in hashes[1:]:
-            place = place ^ (other << np.uint64(1))
+        for at, other in enumerate(hashes[1:], start=1):
+            place = place ^ (other << np.uint64(at))
         place = place & np.uint64(FILTER_BITS - 1)
         return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def _grown(index: PhraseIndex, hashes: np.ndarray, pairs: Filter | None, longest: int) -> Iterator[Phrases]:
-    """Phrases of two words, or with a filter of pairs those of three words up to ``longest``.
+def _grown(index: PhraseIndex, hashes: np.ndarray, filters: list[Filter], length: int) -> Phrases:
+    """Phrases of ``length`` words whose parts all may be frequent; ``filters`` know the shorter lengths.
 
-    A longer phrase grows from a pair in its middle, first to the left and then
-    in turns, so that each is reached in one way only.
+    A phrase grows from a pair in its middle, first to the right and then in
+    turns, so that each is reached in one way only.
     """
-    found = index.extend(index.single_words(), right=True)
-    if pairs is None:
-        yield found
-        return
-    allowed = lambda p, at: p.where(pairs.allows(hashes[p.words[at]], hashes[p.words[at + 1]]))
-    found = allowed(found, 0)
-    for length in range(3, longest + 1):
-        right = length % 2 == 0
-        found = allowed(index.extend(found, right), length - 2 if right else 0)
-        yield found
+    found = index.single_words()
+    for size in range(2, length + 1):
+        right = size % 2 == 0
+        found = index.extend(found, right)
+        # On the way the whole phrase must be frequent; at the end, the part that holds the new word.
+        known = min(size, length - 1)
+        first = size - known if right else 0
+        found = found.where(filters[known - 1].allows(*[hashes[w] for w in found.words[first : first + known]]))
+    return found
 
 
 @contextmanager
@@ -234,30 +235,31 @@ def _one_shard_at_a_time(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
-def phrase_counts(shards: DataFrame, words: Filter, pairs: Filter | None, longest: int, min_count: int) -> DataFrame:
-    """Frequent phrases of each language with their counts, for one step of the counting; written and read back."""
-    shared = shards.sparkSession.sparkContext.broadcast((words, pairs))
+def phrase_counts(shards: DataFrame, filters: list[Filter], min_count: int) -> DataFrame:
+    """Frequent phrases one word longer than the last filter's, with their counts; written and read back."""
+    length = len(filters) + 1
+    shared = shards.sparkSession.sparkContext.broadcast(filters)
 
     def enumerate_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, joined = shared.value
+        known = shared.value
         for batch in batches:
             for row in range(batch.num_rows):
                 vocabulary = pa.concat_arrays([pa.array(["."]), batch.column(1)[row].values.cast(pa.string())])
                 hashes = np.array([xxh64_intdigest(word, 42) for word in vocabulary.cast(pa.binary()).to_pylist()], np.uint64)
                 numbers = np.frombuffer(batch.column(2)[row].as_buffer(), "<i4")
-                numbers = np.where(common.allows(hashes)[numbers], numbers, 0)
+                numbers = np.where(known[0].allows(hashes)[numbers], numbers, 0)
                 ends = numbers == 0
                 numbers = numbers[~(ends & np.roll(ends, 1))]
                 if not numbers.any():
                     continue
-                for found in _grown(PhraseIndex(np.append(numbers, 0).astype(np.int32), longest), hashes, joined, longest):
-                    for start in range(0, len(found.counts), 200_000):
-                        part = slice(start, start + 200_000)
-                        texts = pc.binary_join_element_wise(*[vocabulary.take(pa.array(w[part])) for w in found.words], " ")
-                        language = pa.repeat(batch.column(0)[row], len(texts))
-                        yield pa.RecordBatch.from_arrays(
-                            [language, texts, pa.array(found.counts[part], pa.int64())], names=["lang", "phrase", "n"]
-                        )
+                found = _grown(PhraseIndex(np.append(numbers, 0).astype(np.int32), length), hashes, known, length)
+                for start in range(0, len(found.counts), 200_000):
+                    part = slice(start, start + 200_000)
+                    texts = pc.binary_join_element_wise(*[vocabulary.take(pa.array(w[part])) for w in found.words], " ")
+                    language = pa.repeat(batch.column(0)[row], len(texts))
+                    yield pa.RecordBatch.from_arrays(
+                        [language, texts, pa.array(found.counts[part], pa.int64())], names=["lang", "phrase", "n"]
+                    )
 
     counted = shards.select("lang", "words", "numbers").mapInArrow(enumerate_shard, "lang string, phrase string, n long")
     with _one_shard_at_a_time(shards.sparkSession):
@@ -326,16 +328,13 @@ def collocations(
     counted = shards.select("lang", F.explode(F.arrays_zip(F.col("words").alias("phrase"), F.col("counts").alias("n"))).alias("w"))
     words = stored(counted.groupBy("lang", "w.phrase").agg(F.sum("w.n").alias("n")), "word-counts")
     frequent = words.where(F.col("n") >= min_count)
-    word_filter = Filter(frequent, F.col("phrase"))
-    pairs = phrase_counts(shards, word_filter, None, 2, min_count)
-    counts = frequent.unionByName(pairs)
-    candidates = pairs
-    if longest > 2:
-        both = F.split("phrase", " ")
-        longer = phrase_counts(shards, word_filter, Filter(pairs, both[0], both[1]), longest, min_count)
-        counts, candidates = counts.unionByName(longer), pairs.unionByName(longer)
-    candidates = candidates.withColumn("words", F.split("phrase", " "))
-    kept = weakest_cuts(candidates, counts).join(swallowed(candidates, covered_percent), on=["lang", "phrase"], how="left_anti")
+    counts, filters = [frequent], []
+    for length in range(1, longest):
+        filters.append(Filter(counts[-1], length))
+        counts.append(phrase_counts(shards, filters, min_count))
+    union = lambda tables: reduce(DataFrame.unionByName, tables)
+    candidates = union(counts[1:]).withColumn("words", F.split("phrase", " "))
+    kept = weakest_cuts(candidates, union(counts)).join(swallowed(candidates, covered_percent), on=["lang", "phrase"], how="left_anti")
     best_first = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = kept.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top)
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
