@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from agora.operators import activity, graph, publish
 from agora.sources import snapshot_store as store
+from agora.streaming.counts import TableSink
 from tests.fixtures import EXPECTED_DEGREES, edge_case_events
 
 
@@ -58,8 +60,6 @@ def test_snapshot_document_round_trip(spark):
 
 
 def test_snapshot_document_matches_graph_tables(spark, data_root):
-    import os
-
     from agora.sources.tables import read_interactions
 
     active = activity.active_events(read_interactions(spark, os.path.join(data_root, "sf0.01")), "1 day")
@@ -70,3 +70,12 @@ def test_snapshot_document_matches_graph_tables(spark, data_root):
     stats = graph.graph_stats(active).first()
     assert doc["stats"]["total_active_interactions"] == stats.total_active_interactions
     assert doc["stats"]["active_users_count"] == stats.active_users_count
+
+
+def test_table_sink_keeps_the_newest_results_only(spark):
+    root = tempfile.mkdtemp(prefix="agora-sink-")
+    sink = TableSink(root, keep=2)
+    for batch_id in (0, 1, 2, 2, 3):  # one batch is replayed
+        sink(spark.range(batch_id, batch_id + 1), batch_id)
+        assert sink.read(spark).first().id == batch_id
+    assert sorted(os.listdir(root)) == ["batch_id=2", "batch_id=3"]
