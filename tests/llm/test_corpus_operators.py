@@ -253,6 +253,17 @@ def test_quality_ranking_orders_held_out_documents(spark, nothing):
     assert all(0 <= r[0] <= 1 for r in spark.createDataFrame([(None,), ("",)], "text string").select(score("text")).collect())
 
 
+def test_quality_ranking_learns_from_every_label(spark):
+    rng = random.Random(8)
+    texts = [_words(rng, rng.randint(3, 12)) for _ in range(21_000)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    good = [len(text) + rng.randint(0, 40) > 60 for text in texts]
+    fitted = quality_ranking.learn(table, spark.createDataFrame(list(enumerate(good)), "doc_id long, good boolean"), "good")
+    x = np.array([quality_ranking.features(text) for text in texts])
+    assert np.allclose(fitted.mean, x.mean(0)) and np.allclose(fitted.scale, x.std(0), atol=1e-5)
+    assert abs(fitted.threshold - np.quantile(fitted.raw(x), 1 - np.mean(good))) < 1e-6
+
+
 def test_language_models_are_exact_codes_and_tell_languages_apart(spark, docs):
     texts = {"en": "the house is near the river and the old bridge ", "de": "das haus steht an dem fluss und der alten bruecke ",
              "fr": "la maison est près de la rivière et du vieux pont "}
