@@ -96,12 +96,13 @@ def product_price_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_invalid_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write valid events to ``table=clean`` and failing ones to ``table=quarantine``; return the quarantine.
 
-    One scan checks every row and one write splits them by outcome, so the
-    events are read once and never cached.
+    Each outcome is written by a scan of its own. Splitting them in one write
+    would sort the rows of every task by outcome, which takes memory for all of them.
     """
     out = output_dir or new_work_dir(spark, "quarantine")
     split = quality.split_by_validity(_events(spark, data_dir))
-    split.write.mode("overwrite").partitionBy("table").parquet(out)
+    for table in ("clean", "quarantine"):
+        split.where(F.col("table") == table).drop("table").write.mode("overwrite").parquet(f"{out}/table={table}")
     return spark.read.schema(split.schema).parquet(out).where(F.col("table") == "quarantine").drop("table")
 
 

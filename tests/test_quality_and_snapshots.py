@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from agora import schema as S
 from agora.operators import quality, snapshots
 from agora.operators.ordered import exclusive_prefix_max
+from agora.plans.history import quarantine_invalid_events
 from agora.sources.tables import read_interactions, read_publications
 from tests.fixtures import ts
 
@@ -84,3 +85,9 @@ def test_quarantine_job_splits_in_one_pass(spark, data_root):
     total = read_interactions(spark, folder).count()
     assert bad.count() + clean.count() == total
     assert clean.where(F.col("reason").isNotNull()).count() == 0
+
+
+def test_both_event_tables_are_written_when_no_event_fails(spark, tmp_path):
+    spark.createDataFrame(ROWS[-1:], S.INTERACTION_SCHEMA).write.parquet(f"{tmp_path}/interactions.parquet")
+    assert quarantine_invalid_events(spark, str(tmp_path), f"{tmp_path}/out").count() == 0
+    assert [spark.read.parquet(f"{tmp_path}/out/table={table}").count() for table in ("clean", "quarantine")] == [1, 0]
