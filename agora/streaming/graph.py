@@ -71,7 +71,10 @@ class BatchGraphPublisher:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         ensure_utc(batch.sparkSession)
-        active = per_file_active(batch, self.horizon, self.file_col).persist()
+        # Every grouping below is within a file, so this is the only shuffle of the events.
+        partitions = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        by_file = batch.repartition(partitions, self.file_col)
+        active = per_file_active(by_file, self.horizon, self.file_col).persist()
         try:
             if active.isEmpty():
                 return  # no timed row: keep the previous snapshot
