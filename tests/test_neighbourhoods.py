@@ -10,6 +10,7 @@ from itertools import combinations
 import pytest
 
 from agora import schema as S
+from agora.operators import neighbourhoods
 from agora.operators.neighbourhoods import closeness, core_groups
 from agora.operators.rings import buyer_rings
 from agora.plans import market
@@ -70,6 +71,24 @@ def test_core_depths_of_a_small_graph(small):
     assert {tuple(r) for r in core_groups(*small).collect()} == {(v, core, sizes[core]) for v, core in expected.items()}
 
 
+def test_core_depths_look_again_only_where_a_neighbour_fell(spark, monkeypatch):
+    """A long chain unravels from its end, one id a round: late rounds ask few ids, and the depths stay exact."""
+    chain = [(f"c{i:02}", f"c{i + 1:02}") for i in range(12)]
+    ring = [(f"r{i}", f"r{j}") for i in range(5) for j in range(i)] + [("r0", "c00")]
+    edges, ids = chain + ring, sorted({v for edge in chain + ring for v in edge})
+    asked, whole = [], neighbourhoods._supported
+
+    def counted(links, depths):
+        asked.append(links.select("id").distinct().count())
+        return whole(links, depths)
+
+    monkeypatch.setattr(neighbourhoods, "_supported", counted)
+    table = spark.createDataFrame(edges, "src string, dst string")
+    found = core_groups(spark.createDataFrame([(v,) for v in ids], "id string"), table, few=0.1)
+    assert {r.id: r.core for r in found.collect()} == _exact_cores(_adjacent(edges), ids)
+    assert asked[0] == len(ids) and max(asked[3:]) <= 2
+
+
 def test_stored_events_match_exact_values(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     vertices, edges = market._graph(spark, folder, None)
