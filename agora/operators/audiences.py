@@ -1,140 +1,153 @@
 """Sellers that compete for the same users, by the overlap of their audiences.
 
 The overlap of two audiences is the number of users in both divided by the
-number in at least one. Comparing the sellers of every user with each other
-would cost the square of the sellers of the busiest users, so these *regulars*
-are treated apart:
-
-1. Users of few sellers give pairs of sellers at once. Their counts alone are a
-   lower bound of each overlap, hence also of a seller's fifth-best.
-2. A rival at least that close must share a certain number of users. As long as
-   a seller has fewer regulars than that, they cannot add a rival that step 1 has
-   not seen. Only regulars beyond that number look for further ones, the least
-   busy first.
-3. Pairs that can still reach the bound of one of their sellers get the exact
-   number of regulars that they share.
-
-No rival is lost, whatever the limit between the two kinds of users.
+number in at least one. Every user of several sellers adds one to all pairs of
+them, so a few very busy users give most of the pairs. These are therefore never
+written as rows:
+
+1. Sellers are dealt to blocks of limited size.
+2. Each user's sellers are sent, as short lists, to every pair of blocks that
+   holds two of them.
+3. A pair of blocks counts its users in a matrix of its sellers, and passes on
+   only the closest rivals of each seller. The closest of these are the result.
+
+The rows sent grow with the users and the number of blocks, and a matrix never
+exceeds the square of a block. All pairs with a shared user are compared.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.operators.components import RoundStore
 
-# Regulars gathered in one list, on average, when two sellers' are compared.
-LIST_SIZE = 5000
-
-
-def _overlap(shared: Column, one: Column, other: Column) -> Column:
-    return shared / (one + other - shared)
-
-
-def _ordered(a: str, b: str) -> list[Column]:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
-
-
-def _both_ways(pairs: DataFrame, *values: str) -> DataFrame:
-    """Every pair ``a``, ``b`` once from each side, as ``seller_id`` and ``rival_id``."""
-    sides = [F.struct(F.col(x).alias("seller_id"), F.col(y).alias("rival_id"), *values) for x, y in ("ab", "ba")]
-    return pairs.select(F.inline(F.array(*sides)))
-
-
-def _closest(pairs: DataFrame, rivals: int) -> DataFrame:
-    """The ``rivals`` greatest overlaps of each seller with their rank; ties go to the smaller rival id."""
-    order = Window.partitionBy("seller_id").orderBy(F.desc("overlap"), "rival_id")
-    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rivals)
-
-
-def _pairs_of_rare_users(members: DataFrame, max_sellers: int) -> DataFrame:
-    """Pairs of sellers with the users they share among those of at most ``max_sellers`` sellers."""
-    groups = members.where(F.col("sellers").between(2, max_sellers)).groupBy("user_id").agg(
-        F.array_sort(F.collect_list("seller_id")).alias("of")
+# Pairs of sellers that are added to a matrix at once.
+PAIRS_AT_ONCE = 2_000_000
+# Sellers whose rivals are compared at once.
+SELLERS_AT_ONCE = 256
+FOUND = "seller_id string, rival_id string, shared_users long, overlap double"
+
+
+def _in_blocks(seen: DataFrame, max_sellers: int) -> DataFrame:
+    """Each seller with its ``audience``, its ``block`` of at most ``max_sellers`` and its ``place`` there, by id."""
+    sizes = RoundStore(seen.sparkSession, "audience-sizes").put(seen.groupBy("seller_id").agg(F.count(F.lit(1)).alias("audience")))
+    parts = 1 + int(1.1 * sizes.count() / max_sellers)  # a little room, so that few parts need a second block
+    part = F.pmod(F.xxhash64("seller_id"), F.lit(parts)).cast("int")
+    at = F.row_number().over(Window.partitionBy("part").orderBy("seller_id")) - 1
+    return sizes.withColumn("part", part).withColumn("at", at).select(
+        "seller_id", "audience",
+        (F.col("part") + parts * F.floor(F.col("at") / max_sellers)).cast("int").alias("block"),
+        (F.col("at") % max_sellers).alias("place"),
     )
-    pairs = F.flatten(F.transform("of", lambda a, at: F.transform(
-        F.slice("of", at + 2, F.size("of")), lambda b: F.struct(a.alias("a"), b.alias("b")))))
-    return groups.select(F.inline(pairs)).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
 
 
-def _pairs_through_regulars(regulars: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Further pairs that may reach the bound of a seller, found through its regulars.
-
-    The busiest regulars are left out while they are fewer than the users that
-    a rival at the bound shares; busyness counts in powers of two.
-    """
-    level = F.floor(F.log2("sellers")).cast("int").alias("level")
-    placed = regulars.select("seller_id", "user_id", level)
-    busiest_first = Window.partitionBy("seller_id").orderBy(F.desc("level"))
-    counts = placed.groupBy("seller_id", "level").agg(F.count(F.lit(1)).alias("n"))
-    needed = (
-        counts.withColumn("n", F.sum("n").over(busiest_first))
-        .join(sellers.select("seller_id", "audience", "bound"), on="seller_id")
-        .where(F.col("n") >= F.col("bound") * F.col("audience"))
-        .select("seller_id", "level")
+def _shared_users(seen: DataFrame, sellers: DataFrame) -> DataFrame:
+    """For each user and pair of blocks ``a``, ``b`` with two of its sellers, their places in both blocks."""
+    lists = (
+        seen.join(sellers.select("seller_id", "block", "place"), on="seller_id")
+        .repartition("user_id")
+        .groupBy("user_id", "block").agg(F.collect_list("place").alias("places"))
+        .groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("block", "places"))).alias("of"))
+        .where((F.size("of") > 1) | (F.size(F.col("of")[0]["places"]) > 1))
+    )
+    pairs = F.flatten(F.transform("of", lambda one, at: F.transform(
+        F.slice("of", at + 1, F.size("of")),
+        lambda other: F.struct(one["block"].alias("a"), other["block"].alias("b"), one["places"].alias("of_a"), other["places"].alias("of_b")))))
+    return lists.select(F.inline(pairs))
+
+
+def _lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column of lists, and the length of each list."""
+    chunks = column.chunks
+    return (
+        np.concatenate([chunk.flatten().to_numpy(zero_copy_only=False) for chunk in chunks]).astype(np.int64),
+        np.concatenate([np.diff(chunk.offsets.to_numpy()) for chunk in chunks]).astype(np.int64),
     )
-    asking = placed.join(needed, on=["seller_id", "level"], how="left_semi").select("user_id", F.col("seller_id").alias("asking"))
-    met = asking.join(regulars.select("user_id", "seller_id"), on="user_id").where(F.col("asking") != F.col("seller_id"))
-    return met.select(*_ordered("asking", "seller_id")).distinct().withColumn("shared", F.lit(0).cast("long"))
-
-
-def _shared_regulars(pairs: DataFrame, regulars: DataFrame) -> DataFrame:
-    """Number of regulars that both sellers of each pair have; pairs without any give no row."""
-    people = regulars.agg(F.count_distinct("user_id")).first()[0]
-    part = F.pmod(F.xxhash64("user_id"), F.lit(max(1, math.ceil(people / LIST_SIZE)))).alias("part")
-    lists = regulars.groupBy("seller_id", part).agg(F.collect_list("user_id").alias("users"))
-    of_a = lists.select(F.col("seller_id").alias("a"), "part", F.col("users").alias("users_a"))
-    of_b = lists.select(F.col("seller_id").alias("b"), "part", F.col("users").alias("users_b"))
-    both = pairs.select("a", "b").join(of_a, on="a").join(of_b, on=["b", "part"])
-    return both.groupBy("a", "b").agg(F.sum(F.size(F.array_intersect("users_a", "users_b"))).alias("regulars"))
 
 
-def closest_rivals(events: DataFrame, rivals: int = 5, max_sellers: int = 50) -> DataFrame:
+def _count_shared(users: pa.Table, shape: tuple[int, int]) -> np.ndarray:
+    """Matrix of the users shared by each seller of one block and each of the other."""
+    counts = np.zeros(shape[0] * shape[1], np.int32)
+    (one, n_one), (other, n_other) = _lists(users["of_a"]), _lists(users["of_b"])
+    partners = np.repeat(n_other, n_one)  # of every value of ``one``
+    starts = np.repeat(np.cumsum(n_other) - n_other, n_one)
+    before = np.concatenate([[0], np.cumsum(partners)])
+    begin = 0
+    while begin < len(one):
+        end = max(begin + 1, int(np.searchsorted(before, before[begin] + PAIRS_AT_ONCE, "right")) - 1)
+        n = partners[begin:end]
+        at = np.arange(before[end] - before[begin]) + np.repeat(starts[begin:end] - (before[begin:end] - before[begin]), n)
+        np.add.at(counts, np.repeat(one[begin:end] * shape[1], n) + other[at], np.int32(1))
+        begin = end
+    return counts.reshape(shape)
+
+
+def _closest_of(counts: np.ndarray, own: pa.Table, others: pa.Table, rivals: int) -> Iterator[pa.Table]:
+    """The ``rivals`` greatest overlaps of each seller of ``own``; ties go to the smaller rival id."""
+    audience, theirs = own["audience"].to_numpy(), others["audience"].to_numpy()
+    for begin in range(0, len(audience), SELLERS_AT_ONCE):
+        shared = counts[begin : begin + SELLERS_AT_ONCE]
+        overlap = shared / (audience[begin : begin + SELLERS_AT_ONCE, None] + theirs - shared)
+        row = np.arange(len(shared))
+        for _ in range(rivals):
+            best = overlap.argmax(axis=1)  # the first of equal ones
+            value = overlap[row, best]
+            some = value > 0
+            yield pa.table({
+                "seller_id": own["seller_id"].take(pa.array(begin + row[some])),
+                "rival_id": others["seller_id"].take(pa.array(best[some])),
+                "shared_users": shared[row, best][some].astype(np.int64),
+                "overlap": value[some],
+            })
+            overlap[row, best] = 0
+
+
+def _closest_in_blocks(rivals: int) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
+    """Function from the users and the sellers of two blocks to each seller's closest rivals in the other block."""
+
+    def closest(key: tuple, users: pa.Table, sellers: pa.Table) -> pa.Table:
+        a, b = (block.as_py() for block in key)
+        sellers = sellers.sort_by("place")
+        block = sellers["block"].to_numpy()
+        of_a, of_b = sellers.filter(pa.array(block == a)), sellers.filter(pa.array(block == b))
+        found = [pa.table({"seller_id": pa.array([], pa.string()), "rival_id": pa.array([], pa.string()),
+                           "shared_users": pa.array([], pa.int64()), "overlap": pa.array([], pa.float64())})]
+        if users.num_rows:
+            counts = _count_shared(users, (of_a.num_rows, of_b.num_rows))
+            if a == b:
+                np.fill_diagonal(counts, 0)
+            else:
+                found += _closest_of(counts.T, of_b, of_a, rivals)
+            found += _closest_of(counts, of_a, of_b, rivals)
+        return pa.concat_tables(found)
+
+    return closest
+
+
+def closest_rivals(events: DataFrame, rivals: int = 5, max_sellers: int = 4000) -> DataFrame:
     """Each seller's ``rivals`` closest rivals by shared audience.
 
     ``rank`` counts from 1; ``shared_users`` are the users of both sellers and
     ``overlap`` is their share of the users of either. Events without a user or
     a seller are ignored, repeated ones change nothing, and sellers without a
-    shared user are no rivals. Users of more than ``max_sellers`` sellers count
-    as regulars, which changes the cost but not the result.
+    shared user are no rivals. Sellers are compared in blocks of at most
+    ``max_sellers``, which changes the cost but not the result.
     """
     spark = events.sparkSession
     seen = events.where(F.col("user_id").isNotNull() & F.col("seller_id").isNotNull()).select("seller_id", "user_id").distinct()
     seen = RoundStore(spark, "audiences").put(seen)
-    busy = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("sellers"))
-    members = RoundStore(spark, "audience-members").put(seen.join(busy, on="user_id"))
-    regulars = members.where(F.col("sellers") > max_sellers)
-    sizes = members.groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("audience"), F.count_if(F.col("sellers") > max_sellers).alias("regulars")
+    sellers = RoundStore(spark, "audience-blocks").put(_in_blocks(seen, max_sellers))
+    blocks = sellers.select(F.col("block").alias("other")).distinct()
+    compared = sellers.crossJoin(F.broadcast(blocks)).select(  # a row per block
+        F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "block", "place", "seller_id", "audience"
     )
-
-    def with_sellers(pairs: DataFrame, table: DataFrame) -> DataFrame:
-        """Pairs with the columns of both sellers, suffixed ``_a`` and ``_b``."""
-        for side in "ab":
-            pairs = pairs.join(table.select(*[F.col(c).alias(side if c == "seller_id" else f"{c}_{side}") for c in table.columns]), on=side)
-        return pairs
-
-    rare = RoundStore(spark, "audience-pairs").put(_pairs_of_rare_users(members, max_sellers))
-    at_least = with_sellers(rare, sizes).withColumn("overlap", _overlap(F.col("shared"), F.col("audience_a"), F.col("audience_b")))
-    bounds = _closest(_both_ways(at_least, "overlap"), rivals).where(F.col("rank") == rivals)
-    # A hair less than the bound, so that rounding never excludes a tie.
-    bound = F.coalesce(F.col("overlap") * (1 - 1e-9), F.lit(0.0)).alias("bound")
-    sellers = RoundStore(spark, "audience-bounds").put(
-        sizes.join(bounds, on="seller_id", how="left").select("seller_id", "audience", "regulars", bound)
-    )
-
-    found = rare.unionByName(_pairs_through_regulars(regulars, sellers)).groupBy("a", "b").agg(F.max("shared").alias("shared"))
-    at_most = F.col("shared") + F.least("regulars_a", "regulars_b")
-    possible = with_sellers(found, sellers).where(
-        _overlap(at_most, F.col("audience_a"), F.col("audience_b")) >= F.least("bound_a", "bound_b")
-    )
-    possible = RoundStore(spark, "audience-candidates").put(possible.select("a", "b", "shared", "audience_a", "audience_b"))
-    shared = (F.col("shared") + F.coalesce("regulars", F.lit(0))).alias("shared_users")
-    exact = possible.join(_shared_regulars(possible, regulars), on=["a", "b"], how="left").select("a", "b", shared, "audience_a", "audience_b")
-    exact = exact.withColumn("overlap", _overlap(F.col("shared_users"), F.col("audience_a"), F.col("audience_b")))
-    return _closest(_both_ways(exact, "shared_users", "overlap"), rivals).select(
+    found = _shared_users(seen, sellers).groupBy("a", "b").cogroup(compared.groupBy("a", "b")).applyInArrow(_closest_in_blocks(rivals), FOUND)
+    order = Window.partitionBy("seller_id").orderBy(F.desc("overlap"), "rival_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rivals).select(
         "seller_id", "rank", "rival_id", "shared_users", "overlap"
     )

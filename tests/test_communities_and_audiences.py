@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from agora import schema as S
+from agora.operators import audiences
 from agora.operators.audiences import closest_rivals
 from agora.operators.communities import communities
 
@@ -79,3 +80,15 @@ def test_rivals_do_not_depend_on_who_counts_as_regular(spark, max_sellers):
         expected += [(seller, rank, rival, n, -overlap) for rank, (overlap, rival, n) in enumerate(sorted(others)[:5], 1)]
     found = closest_rivals(spark.createDataFrame(rows, S.INTERACTION_SCHEMA), max_sellers=max_sellers)
     assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
+
+
+def test_a_busy_user_is_sent_once_per_pair_of_blocks(spark):
+    """Not once per pair of its sellers, whose number grows with their square."""
+    rows = [(None, f"u{n}", "Nice", "p1", "Mode", f"s{s:03}", "AIME", 1.0, "f") for n in range(3) for s in range(200)]
+    seen = spark.createDataFrame(rows, S.INTERACTION_SCHEMA).select("seller_id", "user_id")
+    sellers = audiences._in_blocks(seen, 100).cache()
+    blocks = sellers.select("block").distinct().count()
+    assert max(r["count"] for r in sellers.groupBy("block").count().collect()) <= 100
+    assert audiences._shared_users(seen, sellers).count() == 3 * blocks * (blocks + 1) // 2 <= 30
+    found = closest_rivals(spark.createDataFrame(rows, S.INTERACTION_SCHEMA), rivals=2, max_sellers=100).where("seller_id = 's150'")
+    assert sorted(tuple(r) for r in found.collect()) == [("s150", 1, "s000", 3, 1.0), ("s150", 2, "s001", 3, 1.0)]
